@@ -71,8 +71,8 @@ class Corpus:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        """(bucket, w1, w2, c12), materialized."""
-        return materialize(C.pair_counts(self.clean(), self.bucket))
+        """(bucket, w1, w2, c12, records), materialized."""
+        return materialize(C.pair_counts(self.clean(), self.bucket, with_records=True))
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -9,6 +9,7 @@ the count proves them small, otherwise they take a shuffled join.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -42,14 +43,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for tables a job stores.
 
-    Raises when the session has no checkpoint folder: stored tables must live
-    on storage every executor can reach.
+    On a cluster the session must name ``spark.checkpoint.dir``: stored tables
+    have to live on storage every executor can reach. Only a local-mode
+    session without one gets a fresh folder of this machine.
     """
     root = checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; stored stage tables need a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; stored stage tables need a shared folder"
+            )
+        root = tempfile.mkdtemp(prefix="colloq-")
     return f"{root.rstrip('/')}/colloq-{name}-{uuid.uuid4().hex[:12]}"
 
 
