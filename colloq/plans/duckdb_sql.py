@@ -29,7 +29,7 @@ checked AS (
 # Well-formed two-word records with their decade.
 BIGRAMS_CTE = PARSED_CTE + f""",
 bigrams AS (
-  SELECT record_id, source_file, loaded_at, year,
+  SELECT record_id, source_file, loaded_at, ngram, year,
          CAST(floor(year / 10) * 10 AS INTEGER) AS decade,
          regexp_extract(ngram, '{TWO_WORDS}', 1) AS w1,
          regexp_extract(ngram, '{TWO_WORDS}', 2) AS w2,
