@@ -25,6 +25,19 @@ BAD_YEAR = "bad_year"
 BAD_COUNT = "bad_count"
 
 
+def once_per_row(df, **columns: Column):
+    """Add ``columns``, each computed once per row.
+
+    The expressions go through a one-element generator: Catalyst then keeps
+    them where they are instead of inlining them into every filter and
+    projection that reads them (a filter does not share common
+    subexpressions, so an inlined parse would run once per reference), and
+    filters on them stay after a preceding repartition.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def record_fields(value: Column) -> Column:
     """The first three TAB-separated fields plus the unsplit rest."""
     return F.split(value, "\t", 4)
@@ -37,15 +50,6 @@ def checked_int(text: Column, type_name: str) -> Column:
     return F.when(trimmed.rlike(INTEGER_TEXT), trimmed.try_cast(type_name))
 
 
-def failure_reason(value: Column, fields: Column, year: Column, count: Column) -> Column:
-    """NULL for a well-formed record, else the first failed field test."""
-    return (
-        F.when(value.isNull() | (F.size(fields) < 3), F.lit(MISSING_FIELD))
-        .when(year.isNull(), F.lit(BAD_YEAR))
-        .when(count.isNull() | (count < 0), F.lit(BAD_COUNT))
-    )
-
-
 def bucket_floor(value: Column, width: int) -> Column:
     """``floor(value / width) * width`` as an int, also for negative values."""
     return (value - F.pmod(value, F.lit(width))).cast("int")
@@ -59,13 +63,31 @@ def century_of(year: Column) -> Column:
     return bucket_floor(year, 100)
 
 
-def is_two_words(ngram: Column) -> Column:
-    return F.coalesce(ngram.rlike(TWO_WORDS), F.lit(False))
+# A run of n-gram white space, the separator of ``ngram_words``.
+SPACE_RUN = f"[{NGRAM_SPACE}]+"
+
+
+def ngram_words(ngram: Column) -> Column:
+    """The n-gram split on runs of white space, keeping empty ends: a leading
+    separator gives an empty first element, a trailing one an empty last."""
+    return F.split(ngram, SPACE_RUN, -1)
+
+
+def is_two_words(words: Column) -> Column:
+    """True for the split of an n-gram of exactly two words, with no leading
+    white space and any trailing white space."""
+    n = F.size(words)
+    # Inner elements of the split are never empty; empty ends mark leading or
+    # trailing white space.
+    two = (F.get(words, 0) != "") & (
+        ((n == 2) & (F.get(words, 1) != "")) | ((n == 3) & (F.get(words, 2) == ""))
+    )
+    return F.coalesce(two, F.lit(False))
 
 
-def first_word(ngram: Column) -> Column:
-    return F.regexp_extract(ngram, TWO_WORDS, 1)
+def first_word(words: Column) -> Column:
+    return F.get(words, 0)
 
 
-def second_word(ngram: Column) -> Column:
-    return F.regexp_extract(ngram, TWO_WORDS, 2)
+def second_word(words: Column) -> Column:
+    return F.get(words, 1)

@@ -26,18 +26,21 @@ def parse_ngram_records(raw: DataFrame, on_error: str = "keep") -> DataFrame:
     are ignored. ``on_error`` is ``keep`` (rows stay, with their reason),
     ``drop`` (malformed rows are left out) or ``fail`` (the job fails on one).
     """
-    fields = R.record_fields(F.col("value"))
-    staged = raw.withColumn("_fields", fields)
-    year = R.checked_int(F.get(F.col("_fields"), 1), "int")
-    count = R.checked_int(F.get(F.col("_fields"), 2), "bigint")
-    parsed = (
-        staged.withColumn("year", year)
-        .withColumn("match_count", count)
-        .withColumn("reason", R.failure_reason(F.col("value"), F.col("_fields"),
-                                               F.col("year"), F.col("match_count")))
-        .withColumn("ngram", F.get(F.col("_fields"), 0))
-        .drop("_fields")
-    )
+    staged = raw.withColumn("_fields", R.record_fields(F.col("value")))
+    fields = F.col("_fields")
+    typed = R.once_per_row(
+        staged,
+        ngram=F.get(fields, 0),
+        year=R.checked_int(F.get(fields, 1), "int"),
+        match_count=R.checked_int(F.get(fields, 2), "bigint"),
+        _short=F.coalesce(F.size(fields) < 3, F.lit(True)),
+    ).drop("_fields")
+    parsed = typed.withColumn(
+        "reason",
+        F.when(F.col("value").isNull() | F.col("_short"), F.lit(R.MISSING_FIELD))
+        .when(F.col("year").isNull(), F.lit(R.BAD_YEAR))
+        .when(F.col("match_count").isNull() | (F.col("match_count") < 0), F.lit(R.BAD_COUNT)),
+    ).drop("_short")
     if on_error == "drop":
         return parsed.where(F.col("reason").isNull())
     if on_error == "fail":
@@ -77,11 +80,12 @@ def split_bigrams(typed: DataFrame) -> DataFrame:
     Words are split on runs of space, tab, CR, LF, form feed and vertical tab;
     a leading separator disqualifies the row, a trailing one does not.
     """
-    ngram = F.col("ngram")
+    words = R.once_per_row(typed, _words=R.ngram_words(F.col("ngram")))
     return (
-        typed.where(R.is_two_words(ngram))
-        .withColumn("w1", R.first_word(ngram))
-        .withColumn("w2", R.second_word(ngram))
+        words.where(R.is_two_words(F.col("_words")))
+        .withColumn("w1", R.first_word(F.col("_words")))
+        .withColumn("w2", R.second_word(F.col("_words")))
+        .drop("_words")
     )
 
 

@@ -1,8 +1,8 @@
 """Session-level helpers: where stage tables live, how stages are materialized,
 and when a small side may be broadcast.
 
-Large intermediate tables are cut from their lineage with a reliable
-``checkpoint()`` into the folder the cluster names in ``spark.checkpoint.dir``.
+Large intermediate tables are cut from their lineage by writing them as
+Parquet tables into the folder the cluster names in ``spark.checkpoint.dir``.
 Small per-bucket tables are persisted and counted; they are broadcast only when
 the count proves them small, otherwise they take a shuffled join.
 """
@@ -60,13 +60,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder the rows are written there (reliable checkpoint,
-    survives lost executors). Without one the rows are persisted to memory and
+    With a checkpoint folder the rows are written there as a Parquet table in
+    one pass and read back: the stage survives lost executors, later stages
+    read only the columns they need, and the planner sees the table's real
+    size. (A reliable ``checkpoint()`` of an unpersisted plan would compute it
+    twice.) Without a checkpoint folder the rows are persisted to memory and
     disk; lost blocks are then recomputed from the lineage.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
+    root = checkpoint_dir(spark)
+    if root:
+        path = f"{root.rstrip('/')}/colloq-stage-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
