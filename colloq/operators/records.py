@@ -108,8 +108,7 @@ def bigram_rows(raw: DataFrame, sample_rate: float = 1.0, seed: int = 42) -> Dat
 
 
 def bigram_records(raw: DataFrame) -> DataFrame:
-    """Typed two-word rows with their decade, as the contract of the first
-    stage states them."""
+    """Typed two-word rows with their decade and provenance, one per raw row."""
     return bigram_rows(raw).select(*PROVENANCE, "decade", "w1", "w2", "match_count")
 
 
