@@ -57,3 +57,56 @@ def collocation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return comps.join(sizes, ["decade", "component"]).select(
         "decade", F.col("node").alias("word"), "component", "component_size"
     )
+
+
+def chain_phrases(kept: DataFrame, group: str = "decade", max_words: int = 5) -> DataFrame:
+    """Multiword expressions grown from kept pairs that share a word.
+
+    A chain w1 w2 ... wk exists when every neighboring pair (wi, wi+1) is a
+    kept collocation of the group and no word repeats. Chains grow one word
+    per round by joining the chain's last word with the first word of a kept
+    pair; each round is one shuffled join and one stored table, and growth
+    stops when a round adds nothing or chains reach ``max_words`` words.
+    A chain is rescored from its links: ``score`` is its weakest link's NPMI
+    (the chain is only as tight as its loosest pair) and ``mean_npmi`` the
+    mean over its links.
+
+    Returns (group, phrase, words, score, mean_npmi) for chains of three or
+    more words.
+    """
+    links = materialize(kept.select(group, "w1", "w2", "npmi").where(F.col("w1") != F.col("w2")))
+    chains = links.select(
+        group, F.array("w1", "w2").alias("chain"), F.col("w2").alias("last"),
+        F.col("npmi").alias("score"), F.col("npmi").alias("npmi_sum"),
+    )
+    grown_all = None
+    for words in range(3, max_words + 1):
+        step = chains.join(
+            links.withColumnRenamed("w1", "last"), [group, "last"]
+        ).where(~F.array_contains("chain", F.col("w2")))
+        chains = materialize(step.select(
+            group,
+            F.concat("chain", F.array("w2")).alias("chain"),
+            F.col("w2").alias("last"),
+            F.least("score", "npmi").alias("score"),
+            (F.col("npmi_sum") + F.col("npmi")).alias("npmi_sum"),
+        ))
+        if chains.limit(1).count() == 0:
+            break
+        grown_all = chains if grown_all is None else grown_all.unionByName(chains)
+    if grown_all is None:
+        return kept.sparkSession.createDataFrame(
+            [], f"{group} int, phrase string, words int, score double, mean_npmi double")
+    return grown_all.select(
+        group,
+        F.concat_ws(" ", "chain").alias("phrase"),
+        F.size("chain").cast("int").alias("words"),
+        "score",
+        (F.col("npmi_sum") / (F.size("chain") - 1)).alias("mean_npmi"),
+    )
+
+
+def phrase_chaining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multiword expressions per decade chained from the kept collocations."""
+    kept = SEL.filter_collocations(Corpus(spark, data_dir).scored, Thresholds())
+    return chain_phrases(kept)

@@ -74,3 +74,38 @@ def test_flagship_uses_bounded_top_n_and_broadcast_sums(spark):
     assert "WindowGroupLimit" in plan
     assert "BroadcastHashJoin" in plan
     assert "Python" not in plan
+
+
+def brute_chains(edges, max_words):
+    """All simple chains of 3..max_words words over (group, a, b, npmi) links."""
+    by_first = {}
+    for g, a, b, s in edges:
+        if a != b:
+            by_first.setdefault((g, a), []).append((b, s))
+    out = {}
+    frontier = [(g, [a, b], [s]) for g, a, b, s in edges if a != b]
+    while frontier:
+        nxt = []
+        for g, chain, scores in frontier:
+            if len(chain) >= max_words:
+                continue
+            for b, s in by_first.get((g, chain[-1]), []):
+                if b not in chain:
+                    item = (g, chain + [b], scores + [s])
+                    out[(g, " ".join(item[1]))] = (min(item[2]), sum(item[2]) / len(item[2]))
+                    nxt.append(item)
+        frontier = nxt
+    return out
+
+
+def test_phrase_chains_match_brute_force(spark):
+    from colloq.plans.graph import chain_phrases
+
+    edges = [(1, "a", "b", 0.9), (1, "b", "c", 0.8), (1, "c", "d", 0.7), (1, "c", "a", 0.6),
+             (1, "b", "e", 0.5), (2, "a", "b", 0.9), (2, "x", "x", 1.0)]
+    kept = spark.createDataFrame(edges, "decade int, w1 string, w2 string, npmi double")
+    got = {(r.decade, r.phrase): (r.score, r.mean_npmi) for r in chain_phrases(kept, max_words=5).collect()}
+    expected = brute_chains(edges, 5)
+    assert set(got) == set(expected)
+    for k, (score, mean) in expected.items():
+        assert abs(got[k][0] - score) < 1e-12 and abs(got[k][1] - mean) < 1e-12
