@@ -53,7 +53,9 @@ def filter_collocations(scored: DataFrame, thresholds: Thresholds = Thresholds()
     """The whole keep rule in one pass. The sum is taken before any row is
     dropped, so this is not the three single filters chained."""
     summed = with_bucket_sum(scored, bucket)
-    return summed.where(F.coalesce(keep_rule(thresholds), F.lit(False))).drop("npmi_sum")
+    # A NULL outcome drops the row; the rule stays a plain conjunction so that
+    # ``npmi < max_npmi`` reaches the stored table's scan as a pushed filter.
+    return summed.where(keep_rule(thresholds)).drop("npmi_sum")
 
 
 def rank_order(bucket_first: bool = False, bucket: str = "decade") -> list[Column]:

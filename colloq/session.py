@@ -16,8 +16,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows a table may have and still be broadcast to every executor.
+# Rows a table may have and still be broadcast to every executor; the session
+# setting below overrides it.
 DEFAULT_BROADCAST_ROWS = 200_000
+BROADCAST_ROWS_KEY = "spark.colloq.broadcastMaxRows"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -79,7 +81,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def broadcast_rows_limit(spark: SparkSession) -> int:
-    raw = spark.conf.get("colloq.broadcast.maxRows", None)
+    raw = spark.conf.get(BROADCAST_ROWS_KEY, None)
     return int(raw) if raw else DEFAULT_BROADCAST_ROWS
 
 
