@@ -94,7 +94,16 @@ def shard_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, and its number among the deliveries of its shard."""
     raw = Corpus(spark, data_dir).raw()
     parsed = R.parse_ngram_records(raw, on_error="keep")
-    per_record = parsed.groupBy("source_file", "loaded_at", "record_id", "value").agg(
+    # Repeats are counted on a 128-bit fingerprint of (record_id, value), two
+    # independent 64-bit hashes, so the shuffle carries 16 bytes per row
+    # instead of the record text.
+    fingerprint = [
+        F.xxhash64("record_id", "value").alias("_h1"),
+        F.xxhash64(F.lit("colloq"), "value", "record_id").alias("_h2"),
+    ]
+    per_record = parsed.select("source_file", "loaded_at", *fingerprint, "reason").groupBy(
+        "source_file", "loaded_at", "_h1", "_h2"
+    ).agg(
         F.count(F.lit(1)).alias("copies"),
         F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("bad"),
     )
