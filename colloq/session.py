@@ -51,7 +51,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_dir(spark)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        try:
+            master = spark.sparkContext.master
+        except Exception:
+            master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; stored stage tables need a shared folder"
             )

@@ -57,10 +57,12 @@ DOCUMENT_SCHEMA = T.StructType([
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that came out as fewer partitions than the cluster
     has cores (a single large row group cannot be split). A no-op at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
