@@ -57,10 +57,20 @@ def routed_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def ingest_records(raw: DataFrame, path: str) -> None:
+def ingest_records(raw: DataFrame, path: str, files_per_decade: int = 16) -> None:
     """Write the typed table (partitioned by decade) and the quarantine table
-    under ``path`` in one job. An existing folder is refused."""
-    store_table(routed_records(raw), path, partition_by=["outcome", "decade"])
+    under ``path`` in one job. An existing folder is refused.
+
+    Rows are hash-partitioned on (outcome, decade, salt) before the write, the
+    salt a hash of the record's key modulo ``files_per_decade``: each decade
+    then lands in at most that many files of even size, instead of one small
+    file per scan task per decade, and a large decade is still written by
+    several tasks.
+    """
+    routed = routed_records(raw)
+    salt = F.pmod(F.xxhash64("record_id", "source_file", "loaded_at"), F.lit(files_per_decade))
+    spread_out = routed.repartition("outcome", "decade", salt)
+    store_table(spread_out, path, partition_by=["outcome", "decade"])
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
