@@ -89,13 +89,43 @@ def broadcast_rows_limit(spark: SparkSession) -> int:
     return int(raw) if raw else DEFAULT_BROADCAST_ROWS
 
 
+def _byte_limit(spark: SparkSession) -> int:
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        limit = int(str(raw).lower().rstrip("b"))
+    except ValueError:
+        limit = 10 * 1024 * 1024
+    return max(limit, 0)
+
+
+def _approx_bytes(df: DataFrame):
+    """An upper-bound style estimate of a row's size: string and binary
+    lengths plus eight bytes per other column and per row."""
+    parts = [F.lit(8)]
+    for field in df.schema.fields:
+        name = field.dataType.typeName()
+        if name in ("string", "binary"):
+            parts.append(F.coalesce(F.length(F.col(field.name)), F.lit(0)) + 8)
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return total
+
+
 def sized_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Persist a small side and broadcast it only if its row count is proven
-    to be at most ``max_rows``; otherwise return it for a shuffled join."""
-    limit = broadcast_rows_limit(df.sparkSession) if max_rows is None else max_rows
+    """Persist a small side and broadcast it only if one pass over it proves it
+    small: at most ``max_rows`` rows and an estimated size within
+    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise return it for a
+    shuffled join."""
+    spark = df.sparkSession
+    limit = broadcast_rows_limit(spark) if max_rows is None else max_rows
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = kept.count()
-    return F.broadcast(kept) if rows <= limit else kept
+    stats = kept.agg(F.count(F.lit(1)).alias("rows"), F.sum(_approx_bytes(kept)).alias("bytes")).first()
+    rows, size = stats["rows"], stats["bytes"] or 0
+    small = rows <= limit and size <= _byte_limit(spark)
+    return F.broadcast(kept) if small else kept
 
 
 def join_sized(big: DataFrame, small: DataFrame, on, how: str = "inner",
