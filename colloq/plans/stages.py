@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colloq.operators import counts as C
-from colloq.operators import records as R
 from colloq.operators import scores as S
 from colloq.operators import selection as SEL
 from colloq.params import Thresholds

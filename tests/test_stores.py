@@ -7,7 +7,6 @@ import datetime as dt
 import glob
 import os
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
