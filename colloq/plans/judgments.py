@@ -146,39 +146,59 @@ def sweep_floors(labels: DataFrame, steps: int = 100, max_npmi: float = DEFAULT_
     )
 
 
-def collocation_quality_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Learn from judge verdicts a logistic model of ``good`` on the pair's log
-    counts, PMI and NPMI, and score every scored pair with it.
+QUALITY_FEATURES = ["log_c12", "log_c1", "log_c2", "log_n", "pmi", "npmi"]
 
-    Training rows are the pairs with a good or bad consensus and a score; the
-    fitted model is applied to all scored pairs as a distributed projection.
-    Returns (decade, w1, w2, c12, npmi, p_good, predicted_good, verdict).
-    """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
-    corpus = Corpus(spark, data_dir)
-    scored = corpus.scored.where(F.col("npmi").isNotNull())
-    features = scored.select(
-        *K, "c12", "npmi",
+def quality_features(scored: DataFrame) -> DataFrame:
+    """Scored pairs with the model's features: log counts, PMI and NPMI."""
+    return scored.where(F.col("npmi").isNotNull()).select(
+        *K, "c12", "npmi", "pmi",
         F.log1p("c12").alias("log_c12"), F.log1p("c1").alias("log_c1"),
         F.log1p("c2").alias("log_c2"), F.log1p("n").alias("log_n"),
-        F.col("pmi"),
     )
-    assembler = VectorAssembler(
-        inputCols=["log_c12", "log_c1", "log_c2", "log_n", "pmi", "npmi"], outputCol="features"
+
+
+def fit_quality_model(labeled: DataFrame):
+    """Fit a logistic model of ``label`` (1.0 good, 0.0 bad) on the features of
+    ``quality_features``; returns a fitted pipeline."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    stages = [
+        VectorAssembler(inputCols=QUALITY_FEATURES, outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0),
+    ]
+    return Pipeline(stages=stages).fit(labeled)
+
+
+def score_quality(model, features: DataFrame) -> DataFrame:
+    """``p_good`` and ``predicted_good`` for every row of ``features``; the
+    fitted model is applied as a distributed projection."""
+    from pyspark.ml.functions import vector_to_array
+
+    scored = model.transform(features)
+    return scored.select(
+        *K, "c12", "npmi",
+        F.get(vector_to_array(F.col("probability")), 1).alias("p_good"),
+        (F.col("prediction") == 1.0).alias("predicted_good"),
     )
+
+
+def collocation_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from judge verdicts a classifier of good collocations and score
+    every scored pair with it.
+
+    Training rows are pairs with a good or bad consensus and a score. Returns
+    (decade, w1, w2, c12, npmi, p_good, predicted_good, verdict).
+    """
+    corpus = Corpus(spark, data_dir)
+    features = quality_features(corpus.scored)
     verdicts = consensus(corpus.judgments()).where(F.col("verdict").isin("good", "bad")).select(*K, "verdict")
-    train = assembler.transform(features.join(verdicts, K)).withColumn(
-        "label", (F.col("verdict") == "good").cast("double")
-    )
-    model = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0).fit(train)
-    scored_rows = model.transform(assembler.transform(features))
-    p_good = F.get(vector_to_array(F.col("probability")), 1)
-    return scored_rows.select(
-        *K, "c12", "npmi", p_good.alias("p_good"), (F.col("prediction") == 1.0).alias("predicted_good")
-    ).join(verdicts, K, "left")
+    labeled = features.join(verdicts, K).withColumn("label", (F.col("verdict") == "good").cast("double"))
+    model = fit_quality_model(labeled)
+    return score_quality(model, features).join(verdicts, K, "left")
 
 
 # -- DuckDB statements ------------------------------------------------------
