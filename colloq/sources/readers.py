@@ -102,6 +102,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """The stop list of a UTF-8 text file, one word per line, as a clean set
+    ``(word)``: byte-order mark and edge white space removed, blank lines
+    ignored, case kept."""
+    from colloq.operators.records import load_stop_words
+
+    return load_stop_words(read_text_lines(spark, path), column="value")
+
+
 def read_ngram_sequencefile(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """A ``SequenceFile<LongWritable, Text>`` corpus as ``(record_id, value)``.
 

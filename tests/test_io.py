@@ -44,3 +44,13 @@ def test_wordcount_cli(spark, scratch):
     got = {l.value.split("\t")[0]: int(l.value.split("\t")[1]) for l in spark.read.text(text).collect()}
     assert got == {"a": 3, "b": 1, "c": 1}
     assert got == {r.word: r["count"] for r in T.word_count(read_text_lines(spark, f"{scratch}/lines.txt")).collect()}
+
+
+def test_stop_words_from_a_text_file(spark, scratch):
+    from colloq.sources.readers import read_stop_words
+
+    path = f"{scratch}/stops.txt"
+    # Made-up stop list with a byte-order mark, CR LF endings, padding and a blank line.
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\ufeffthe\r\n of \r\n\r\nThe\r\nthe\n")
+    assert sorted(r.word for r in read_stop_words(spark, path).collect()) == ["The", "of", "the"]
