@@ -91,3 +91,59 @@ def test_partitioning_does_not_change_the_result(spark, rows, parts):
     many = extract_collocations(raw_of(spark, rows).repartition(parts, F.col("record_id")), stops).orderBy(
         "decade", "rank").collect()
     assert [tuple(r) for r in one] == [tuple(r) for r in many]
+
+
+SEPARATORS = " \t\n\r\f\x0b"
+
+
+def parse_by_rules(value):
+    """The parse rules stated directly: (reason, (w1, w2) or None)."""
+    fields = value.split("\t")
+    if len(fields) < 3:
+        return "missing_field", None
+
+    def as_int(text, bits):
+        t = text.strip(" ")
+        digits = t[1:] if t[:1] in "+-" else t
+        if not digits or not all("0" <= ch <= "9" for ch in digits):
+            return None
+        n = int(t)
+        return n if -(2 ** (bits - 1)) <= n < 2 ** (bits - 1) else None
+
+    if as_int(fields[1], 32) is None:
+        return "bad_year", None
+    count = as_int(fields[2], 64)
+    if count is None or count < 0:
+        return "bad_count", None
+    ngram = fields[0]
+    if not ngram or ngram[0] in SEPARATORS:
+        return None, None
+    words, current = [], ""
+    for ch in ngram:
+        if ch in SEPARATORS:
+            if current:
+                words.append(current)
+            current = ""
+        else:
+            current += ch
+    if current:
+        words.append(current)
+    return None, (tuple(words) if len(words) == 2 else None)
+
+
+pieces = st.sampled_from(["a", "B", "ש", " ", "  ", "\t", "\x0b", " ", "\r", "1", "0", "19", "-", "+",
+                          "9999999999", "99999999999999999999", "x1"])
+values = st.lists(pieces, max_size=12).map("".join)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(values, min_size=1, max_size=40))
+def test_parser_follows_the_rules(spark, rows):
+    data = [(i, v, "gen.seq", LOADED) for i, v in enumerate(rows)]
+    raw = spark.createDataFrame(data, "record_id long, value string, source_file string, loaded_at timestamp")
+    reasons = {r.record_id: r.reason for r in R.parse_ngram_records(raw).collect()}
+    words = {r.record_id: (r.w1, r.w2) for r in R.bigram_rows(raw).collect()}
+    for i, v in enumerate(rows):
+        reason, pair = parse_by_rules(v)
+        assert reasons[i] == reason, repr(v)
+        assert words.get(i) == pair, repr(v)
