@@ -131,7 +131,7 @@ def parse_by_rules(value):
     return None, (tuple(words) if len(words) == 2 else None)
 
 
-pieces = st.sampled_from(["a", "B", "ש", " ", "  ", "\t", "\x0b", " ", "\r", "1", "0", "19", "-", "+",
+pieces = st.sampled_from(["a", "B", "ש", " ", "  ", "\t", "\x0b", "\u00a0", "\r", "1", "0", "19", "-", "+",
                           "9999999999", "99999999999999999999", "x1"])
 values = st.lists(pieces, max_size=12).map("".join)
 
