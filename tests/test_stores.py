@@ -104,6 +104,10 @@ def test_upsert_is_order_independent_and_idempotent(spark, scratch, order):
     for name in order:
         store.merge(parts[name], stops)
     assert store_pairs(store) == expected_pairs()
+    store.compact()
+    assert store_pairs(store) == expected_pairs()
+    store.merge(parts["a1"], stops)  # an old delivery again after compaction changes nothing
+    assert store_pairs(store) == expected_pairs()
 
 
 def test_refresh_touches_only_changed_decades(spark, scratch):
