@@ -3,7 +3,6 @@ no Python UDF, pruned scans, broadcast small sides, bounded top-n."""
 
 from __future__ import annotations
 
-
 from colloq.operators import counts as C
 from colloq.operators import selection as SEL
 from colloq.plans.corpus import Corpus
