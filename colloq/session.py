@@ -66,22 +66,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder the rows are written there as a Parquet table in
-    one pass and read back: the stage survives lost executors, later stages
-    read only the columns they need, and the planner sees the table's real
-    size. (A reliable ``checkpoint()`` of an unpersisted plan would compute it
-    twice.) Without a checkpoint folder the rows are persisted to memory and
-    disk; lost blocks are then recomputed from the lineage.
+    The rows are written as a Parquet table under the session's checkpoint
+    folder and read back: the stage survives lost executors, later stages read
+    only the columns they need, and the planner sees the table's real size. (A
+    reliable ``checkpoint()`` of an unpersisted plan would compute it twice.)
     """
     spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if root:
-        path = f"{root.rstrip('/')}/colloq-stage-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_rows_limit(spark: SparkSession) -> int:
