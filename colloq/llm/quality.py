@@ -103,11 +103,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     ratios = F.from_json(F.lit(json.dumps(target_log_ratios(docs, trusted))), "array<double>")
     rows = with_text_statistics(docs).withColumn("_lower", _words(F.lower("text")))
     total = F.aggregate(_n_grams(F.col("_lower")), F.lit(0.0), lambda s, b: s + F.get(ratios, b))
+    score = F.coalesce(total / F.greatest(2 * F.col("n_words"), F.lit(1)), F.lit(0.0))
+    # A filter on the verdict cannot move below a generator, which would make it repeat the word lists.
+    judged = rows.select(*docs.columns, F.inline(F.array(F.struct(*STATISTICS, score.alias("score")))))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (
-        rows.withColumn("score", F.coalesce(total / F.greatest(2 * F.col("n_words"), F.lit(1)), F.lit(0.0)))
-        .drop("_lower").withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score)))
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= least_score))
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
