@@ -241,9 +241,14 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     lists = materialize(
         postings.union(subsets.select(postings.columns))
         .withColumns({"me": me, "head": F.first(me).over(whole), "before": F.lag(me).over(by_size),
-                      "tail": F.last("node").over(whole)})
+                      "after": F.lead("n").over(by_size), "tail": F.last("node").over(whole),
+                      "front": F.min("place").over(whole)})
         .where((F.col("head.node") != F.col("tail"))
                & (F.col("before").isNull() | (F.col("before.node") != F.col("node"))))
+        # Without a member close enough in size, or a place near enough to the front, a row has no partner.
+        .where((100 * F.coalesce("before.n", F.lit(0)) >= percent * F.col("n"))
+               | (100 * F.col("n") >= percent * F.col("after")))
+        .where(100 * (F.col("n") - F.col("place")) >= percent * (F.col("n") + F.col("front")))
         .select("shingle", "me", "head", "before"))
 
     near = [lists.where((F.col("me.node") != F.col(f"{other}.node")) & _may_link("me", other, percent))
