@@ -19,7 +19,6 @@ BUCKETS = 65_536
 TRUSTED_DOCUMENTS = 20_000  # at most so many labelled documents define the target
 PRIOR = 20.0  # n-grams of corpus distribution mixed into each bucket of the target
 LEAST_SCORE = -0.2
-BREAKS = " \t\n\x0b\f\r"
 WINDOW = 5
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -28,27 +27,35 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[ \t-\r]+"), "")
 
 
-def _n_grams(words: Column) -> Column:
-    """Bucket of each word and each pair of neighbours, in lower case."""
-    pair = F.transform(words, lambda w, k: F.pmod(F.xxhash64(w, F.get(words, k + 1)), F.lit(BUCKETS)).cast("int"))
-    return F.concat(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")), pair)
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _combined(hashes: Column, width: int) -> Column:
+    """One hash for each word and the ``width`` - 1 after it, fewer near the end."""
+    following = [F.slice(hashes, k + 1, F.size(hashes)).alias(f"h{k}") for k in range(1, width)]
+    return F.transform(F.arrays_zip(hashes.alias("h0"), *following), lambda words: F.xxhash64(words))
+
+
+def _bucket(gram: Column) -> Column:
+    return gram.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
-    """Add the five counts of STATISTICS for column ``text``; a null text has no words.
+    """Add the five counts of STATISTICS for column ``text``, and ``_hashes`` of its words.
 
-    n_repeat_words counts the words covered by five-word windows that occur more
-    than once in the text, by the windows' 64-bit hashes.
+    A null text has no words. n_repeat_words counts the words covered by
+    five-word windows that occur more than once in the text, by 64-bit hashes.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    words, windows, order, places = map(F.col, ("_words", "_windows", "_order", "_places"))
+    windows, order, places = map(F.col, ("_windows", "_order", "_places"))
     nearby = lambda k: F.coalesce(F.get(order, k)["hash"], F.lit(None))
     rows = (
         docs.withColumns({"_words": _words(text), "_lines": lines})
-        .withColumn("_windows", F.transform(
-            F.slice(words, 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0))),
-            lambda w, k: F.xxhash64(w, *[F.get(words, k + j) for j in range(1, WINDOW)])))
+        .withColumn("_hashes", _hashes(F.col("_words")))
+        .withColumn("_windows", F.slice(
+            _combined(F.col("_hashes"), WINDOW), 1, F.greatest(F.size("_hashes") - (WINDOW - 1), F.lit(0))))
         .withColumn("_order", F.when(
             F.size(F.array_distinct(windows)) < F.size(windows),
             F.sort_array(F.transform(windows, lambda h, k: F.struct(h.alias("hash"), k.alias("place"))))))
@@ -60,9 +67,9 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
         F.transform(places, lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get(places, k + 1) - p, F.lit(WINDOW)))),
         F.lit(0), lambda total, n: total + n)
     return rows.withColumns({
-        "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(F.translate(text, BREAKS, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
+        "n_words": F.size("_hashes").cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": (F.size(F.split(text, "[#*$%&|<>]")) - 1).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.coalesce(repeated, F.lit(0)).cast("long"),
     }).drop("_words", "_lines", "_windows", "_order", "_places")
@@ -80,9 +87,10 @@ def target_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).withColumn("good", F.lit(1)))
     counts = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
-        .select("good", _words(F.lower("text")).alias("words"))
-        .select("good", F.explode(_n_grams(F.col("words"))).alias("bucket"))
-        .groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("good").alias("target")))
+        .select("good", _hashes(_words(F.col("text"))).alias("hashes"))
+        .select("good", F.explode(F.concat("hashes", _combined(F.col("hashes"), 2))).alias("gram"))
+        .groupBy(_bucket(F.col("gram")).alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("corpus"), F.count("good").alias("target")))
     found = {r.bucket: (r.corpus, r.target) for r in counts.collect()}  # one row a bucket
     share = sum(t for _, t in found.values()) / max(1, sum(c for c, _ in found.values()))
     if not share:
@@ -101,8 +109,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     shuffled for this, so repeated rows and null ids are judged like all others.
     """
     ratios = F.from_json(F.lit(json.dumps(target_log_ratios(docs, trusted))), "array<double>")
-    rows = with_text_statistics(docs).withColumn("_lower", _words(F.lower("text")))
-    total = F.aggregate(_n_grams(F.col("_lower")), F.lit(0.0), lambda s, b: s + F.get(ratios, b))
+    rows = with_text_statistics(docs)
+    grams = F.concat("_hashes", _combined(F.col("_hashes"), 2))
+    total = F.aggregate(grams, F.lit(0.0), lambda s, gram: s + F.get(ratios, _bucket(gram)))
     score = F.coalesce(total / F.greatest(2 * F.col("n_words"), F.lit(1)), F.lit(0.0))
     # A filter on the verdict cannot move below a generator, which would make it repeat the word lists.
     judged = rows.select(*docs.columns, F.inline(F.array(F.struct(*STATISTICS, score.alias("score")))))
