@@ -7,14 +7,15 @@ size at which the estimated work is least. Every candidate is verified on the
 full sets, so the links are exact at any boundary.
 
 Documents with equal sets count as one node from the start. A list of g near
-copies is first linked along a chain and to its first member, and only sets
-that are still in different components are compared again, which keeps a large
-group from producing all of its pairs.
+copies first links each member to a few others at doubling distances in the
+list; only sets that are still in different components are compared again, which
+keeps a large group from producing all of its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from hashlib import blake2b
 from itertools import combinations
 from math import comb
@@ -33,6 +34,7 @@ LARGEST_SMALL_SET = 14  # subsets are never enumerated for larger sets
 COUNTED_TOGETHER = 4_000_000  # shingles a task holds while it looks for repeats
 ORDERING_HINTS = 200_000  # most frequent shingles that are placed last in every set
 HINT_COUNT = 16
+DISTANCES = (1, 2, 4, 8, 16, 32, 64)  # places between the members of a list that are compared first
 SKETCH = 8  # 64-bit words of the parity sketch that bounds a pair's overlap
 
 SET_SCHEMA = "doc_id long, node long, n int, prefix array<long>, elements array<long>, sketch array<long>"
@@ -181,6 +183,15 @@ def _may_link(a: str, b: str, percent: int) -> F.Column:
             & (100 * F.least(left["n"], right["n"]) >= percent * F.greatest(left["n"], right["n"])))
 
 
+def _sketches_allow(total: F.Column, percent: int) -> F.Column:
+    """Whether two parity sketches allow a link between sets of ``total`` elements together.
+
+    They differ in at most as many bits as there are elements in one set only.
+    """
+    apart = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * total
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of nodes whose full sets are similar enough."""
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,23 +251,29 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     me = F.struct("node", "n", "place")
     lists = materialize(
         postings.union(subsets.select(postings.columns))
-        .withColumns({"me": me, "head": F.first(me).over(whole), "before": F.lag(me).over(by_size),
+        .withColumns({"me": me, "head": F.first("node").over(whole),
+                      **{f"before{k}": F.lag(me, k).over(by_size) for k in DISTANCES},
                       "after": F.lead("n").over(by_size), "tail": F.last("node").over(whole),
                       "front": F.min("place").over(whole)})
-        .where((F.col("head.node") != F.col("tail"))
-               & (F.col("before").isNull() | (F.col("before.node") != F.col("node"))))
+        .where((F.col("head") != F.col("tail"))
+               & (F.col("before1").isNull() | (F.col("before1.node") != F.col("node"))))
         # Without a member close enough in size, or a place near enough to the front, a row has no partner.
-        .where((100 * F.coalesce("before.n", F.lit(0)) >= percent * F.col("n"))
+        .where((100 * F.coalesce("before1.n", F.lit(0)) >= percent * F.col("n"))
                | (100 * F.col("n") >= percent * F.col("after")))
         .where(100 * (F.col("n") - F.col("place")) >= percent * (F.col("n") + F.col("front")))
-        .select("shingle", "me", "head", "before"))
-
-    near = [lists.where((F.col("me.node") != F.col(f"{other}.node")) & _may_link("me", other, percent))
-            .select(*_ordered("me.node", f"{other}.node")) for other in ("head", "before")]
-    links = _verified(materialize(near[0].union(near[1]).distinct()), docs, sets, width, percent)
+        .select("shingle", "me", *[f"before{k}" for k in DISTANCES]))
+
+    sketches = materialize(first.groupBy("node").agg(F.max("sketch").alias("sketch"), F.max("n").alias("n")))
+    near = [lists.where((F.col("me.node") != F.col(f"before{k}.node")) & _may_link("me", f"before{k}", percent))
+            .select(*_ordered("me.node", f"before{k}.node")) for k in DISTANCES]
+    pairs = reduce(DataFrame.union, near).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(*[F.col(c).alias(f"{c}_{side}") for c in sketches.columns]),
+                           F.col(side) == F.col(f"node_{side}"))
+    close = _sketches_allow(F.col("n_a") + F.col("n_b"), percent)
+    links = _verified(materialize(pairs.where(close).select("a", "b")), docs, sets, width, percent)
     groups = connected_components(links)
 
-    sketches = first.groupBy("node").agg(F.max("sketch").alias("sketch"))
     open_lists = (
         lists.select("shingle", "me", F.col("me.node").alias("node"))
         .join(groups, "node", "left")
@@ -264,16 +281,14 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     mixed = (
         open_lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low <> high").select("shingle"))
-    sides = materialize(open_lists.join(mixed, "shingle").join(sketches, "node"))
+    sides = materialize(open_lists.join(mixed, "shingle").join(sketches.drop("n"), "node"))
     x, y = (sides.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("me", "component", "sketch")])
             for k in ("a", "b"))
-    apart = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH)), F.lit(0))
-    total = F.col("me_a.n") + F.col("me_b.n")
     rest = (
         x.join(y, "shingle").where(
             (F.col("me_a.node") < F.col("me_b.node")) & (F.col("component_a") != F.col("component_b"))
             & _may_link("me_a", "me_b", percent)
-            & ((100 + percent) * apart <= (100 - percent) * total))
+            & _sketches_allow(F.col("me_a.n") + F.col("me_b.n"), percent))
         .select(F.col("me_a.node").alias("a"), F.col("me_b.node").alias("b")).distinct())
     links = links.union(_verified(materialize(rest), docs, sets, width, percent))
     groups = connected_components(links)
