@@ -17,7 +17,8 @@ NGRAM_SPACE = r" \t\n\r\f\x0B"
 TWO_WORDS = rf"^([^{NGRAM_SPACE}]+)[{NGRAM_SPACE}]+([^{NGRAM_SPACE}]+)[{NGRAM_SPACE}]*$"
 
 # A base-10 integer with an optional sign, after spaces are trimmed.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# ``\z`` and not ``$``, which also matches before a final line break.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Reasons a raw record is diverted, in the order the tests run.
 MISSING_FIELD = "missing_field"
@@ -51,8 +52,12 @@ def checked_int(text: Column, type_name: str) -> Column:
 
 
 def bucket_floor(value: Column, width: int) -> Column:
-    """``floor(value / width) * width`` as an int, also for negative values."""
-    return (value - F.pmod(value, F.lit(width))).cast("int")
+    """``floor(value / width) * width`` as an int, also for negative values.
+
+    NULL where that is below the 32-bit range: such a year has no bucket.
+    """
+    wide = value.cast("long")
+    return (wide - F.pmod(wide, F.lit(width))).try_cast("int")
 
 
 def decade_of(year: Column) -> Column:

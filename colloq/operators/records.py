@@ -89,11 +89,6 @@ def split_bigrams(typed: DataFrame) -> DataFrame:
     )
 
 
-def with_year_bucket(df: DataFrame, name: str = "decade", width: int = 10) -> DataFrame:
-    """Bucket ``year`` by ``floor(year / width) * width``."""
-    return df.withColumn(name, R.bucket_floor(F.col("year"), width))
-
-
 def bigram_rows(raw: DataFrame, sample_rate: float = 1.0, seed: int = 42) -> DataFrame:
     """Well-formed two-word records with provenance, ``year``, ``decade``,
     ``w1``, ``w2`` and ``match_count``. One row per raw row."""

@@ -18,6 +18,9 @@ from colloq.params import Thresholds
 from colloq.session import join_sized, materialize
 
 
+PRE_CUT_ROWS = 1_000
+
+
 def filter_max_npmi(scored: DataFrame, max_npmi: float) -> DataFrame:
     """Keep ``npmi < max_npmi``, strictly; NULL scores are dropped."""
     return scored.where(F.col("npmi") < F.lit(max_npmi))
@@ -65,9 +68,15 @@ def rank_order(bucket_first: bool = False, bucket: str = "decade") -> list[Colum
 
 def top_n_per_bucket(kept: DataFrame, n: int, bucket: str = "decade",
                      order: list[Column] | None = None, rank_name: str = "rank") -> DataFrame:
-    """At most ``n`` rows per bucket, cutting through ties, numbered 1..n."""
+    """At most ``n`` rows per bucket, cutting through ties, numbered 1..n.
+
+    Spark cuts a window's rows before the shuffle only up to PRE_CUT_ROWS; longer
+    lists in rank order are numbered by range, so no task sorts a whole bucket.
+    """
     if n <= 0:
         return kept.withColumn(rank_name, F.lit(None).cast("int")).limit(0)
+    if n > PRE_CUT_ROWS and order is None:
+        return sort_with_positions(kept, bucket).where(F.col("position") <= n).withColumnRenamed("position", rank_name)
     window = Window.partitionBy(bucket).orderBy(*(order or rank_order()))
     return (
         kept.withColumn(rank_name, F.row_number().over(window))

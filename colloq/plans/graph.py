@@ -11,7 +11,7 @@ from colloq.plans.corpus import Corpus
 from colloq.session import materialize
 
 
-def connected_components(edges: DataFrame, group: str = "decade", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, group: str = "decade") -> DataFrame:
     """(group, node, component) where ``component`` is the smallest node of the
     node's connected component within its group.
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, group: str = "decade", max_rounds: in
     ).distinct()
     both = materialize(both)
     labels = materialize(both.select(group, F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), [group, "src"]).groupBy(
             group, F.col("dst").alias("node")
         ).agg(F.min("label").alias("offer"))
@@ -41,10 +41,7 @@ def connected_components(edges: DataFrame, group: str = "decade", max_rounds: in
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.drop("old")
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def collocation_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +50,8 @@ def collocation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = SEL.filter_collocations(Corpus(spark, data_dir).scored, Thresholds())
     edges = kept.select("decade", F.col("w1").alias("src"), F.col("w2").alias("dst"))
     comps = connected_components(edges)
-    sizes = comps.groupBy("decade", "component").agg(F.count(F.lit(1)).alias("component_size"))
+    # Stored, so that the join can split a component that holds most of a decade's words.
+    sizes = materialize(comps.groupBy("decade", "component").agg(F.count(F.lit(1)).alias("component_size")))
     return comps.join(sizes, ["decade", "component"]).select(
         "decade", F.col("node").alias("word"), "component", "component_size"
     )

@@ -57,30 +57,27 @@ def routed_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def ingest_records(raw: DataFrame, path: str, files_per_decade: int = 16) -> None:
+def ingest_records(raw: DataFrame, path: str) -> None:
     """Write the typed table (partitioned by decade) and the quarantine table
     under ``path`` in one job. An existing folder is refused.
 
-    Rows are hash-partitioned on (outcome, decade, salt) before the write, the
-    salt a hash of the record's key modulo ``files_per_decade``: each decade
-    then lands in at most that many files of even size, instead of one small
-    file per scan task per decade, and a large decade is still written by
-    several tasks.
+    Rows are rebalanced on (outcome, decade) before the write: small decades
+    land in one file each, and a large one is split by size among tasks.
     """
-    routed = routed_records(raw)
-    salt = F.pmod(F.xxhash64("record_id", "source_file", "loaded_at"), F.lit(files_per_decade))
-    spread_out = routed.repartition("outcome", "decade", salt)
-    store_table(spread_out, path, partition_by=["outcome", "decade"])
+    store_table(routed_records(raw).hint("rebalance", "outcome", "decade"), path, partition_by=["outcome", "decade"])
+
+
+def _stored(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """Rows of one outcome; no rows if no record had it."""
+    return spark.read.schema(INGEST_SCHEMA).parquet(path).where(F.col("outcome") == outcome)
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.schema(INGEST_SCHEMA).option("basePath", path).parquet(f"{path}/outcome=typed")
-    return rows.select(*TYPED_COLUMNS)
+    return _stored(spark, path, "typed").select(*TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.schema(INGEST_SCHEMA).option("basePath", path).parquet(f"{path}/outcome=quarantine")
-    return rows.select(*QUARANTINE_COLUMNS)
+    return _stored(spark, path, "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> str:

@@ -3,16 +3,16 @@ and when a small side may be broadcast.
 
 Large intermediate tables are cut from their lineage by writing them as
 Parquet tables into the folder the cluster names in ``spark.checkpoint.dir``.
-Small per-bucket tables are persisted and counted; they are broadcast only when
+Small per-bucket tables are stored and counted; they are broadcast only when
 the count proves them small, otherwise they take a shuffled join.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +33,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as checkpoint folder only where the session names none."""
-    found = checkpoint_dir(spark)
-    if found:
-        return found
-    spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_dir(spark) or fallback
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for tables a job stores.
 
@@ -83,12 +74,10 @@ def broadcast_rows_limit(spark: SparkSession) -> int:
 
 
 def _byte_limit(spark: SparkSession) -> int:
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        limit = int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        limit = 10 * 1024 * 1024
-    return max(limit, 0)
+    """The session's broadcast threshold in bytes; sizes such as ``50MB`` are read too."""
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)\s*([kmgt]?)i?b?", raw).groups()
+    return max(0, int(number)) * 1024 ** " kmgt".index(unit or " ")
 
 
 def _approx_bytes(df: DataFrame):
@@ -98,7 +87,7 @@ def _approx_bytes(df: DataFrame):
     for field in df.schema.fields:
         name = field.dataType.typeName()
         if name in ("string", "binary"):
-            parts.append(F.coalesce(F.length(F.col(field.name)), F.lit(0)) + 8)
+            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 8)
         else:
             parts.append(F.lit(8))
     total = parts[0]
@@ -108,16 +97,16 @@ def _approx_bytes(df: DataFrame):
 
 
 def sized_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Persist a small side and broadcast it only if one pass over it proves it
+    """Store a small side and broadcast it only if one pass over it proves it
     small: at most ``max_rows`` rows and an estimated size within
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise return it for a
-    shuffled join."""
+    shuffled join, which adaptive execution can split on a hot key because the
+    stored side is not partitioned yet."""
     spark = df.sparkSession
     limit = broadcast_rows_limit(spark) if max_rows is None else max_rows
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = materialize(df)
     stats = kept.agg(F.count(F.lit(1)).alias("rows"), F.sum(_approx_bytes(kept)).alias("bytes")).first()
-    rows, size = stats["rows"], stats["bytes"] or 0
-    small = rows <= limit and size <= _byte_limit(spark)
+    small = stats["rows"] <= limit and (stats["bytes"] or 0) <= _byte_limit(spark)
     return F.broadcast(kept) if small else kept
 
 

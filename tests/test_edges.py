@@ -121,3 +121,40 @@ def test_tsv_writer_refuses_existing_folder(spark, scratch):
     assert [r.value for r in lines] == ["a\"b\t2"]
     with pytest.raises(AnalysisException):
         write_tsv(df, out, ["word", "count"])
+
+
+def test_parser_refuses_line_breaks_and_survives_extreme_years(spark):
+    from pyspark.sql import functions as F
+
+    from colloq.functions.records import decade_of
+    from colloq.operators import records as R
+
+    rows = ["a b\t1987\t3", "a b\t1987\t3\r", "a b\t1987\n\t3", "a b\t-2147483648\t3", "a b\t2147483647\t3", "a b\t2147483648\t3"]
+    raw = spark.createDataFrame([(k, v) for k, v in enumerate(rows)], "record_id long, value string")
+    parsed = {r.record_id: r for r in R.parse_ngram_records(raw, on_error="keep").selectExpr(
+        "*", "year - pmod(year, 1) as same").collect()}
+    assert [parsed[k].reason for k in range(6)] == [None, "bad_count", "bad_year", None, None, "bad_year"]
+    decades = (
+        raw.selectExpr("-2147483648 as year").union(raw.selectExpr("-5 as year"))
+        .withColumn("decade", decade_of(F.col("year"))).distinct().collect())
+    assert {r.year: r.decade for r in decades} == {-2147483648: None, -5: -10}
+
+
+def test_ingest_of_one_outcome_only(spark, scratch):
+    from colloq.plans import ingest
+
+    columns = "record_id long, value string, source_file string, loaded_at timestamp"
+    for name, value, typed in (("clean", "a b\t1987\t3\t1\t1", 1), ("malformed", "nothing", 0)):
+        raw = spark.createDataFrame([(1, value, "shard", None)], columns)
+        ingest.ingest_records(raw, f"{scratch}/{name}")
+        assert ingest.read_typed(spark, f"{scratch}/{name}").count() == typed
+        assert ingest.read_quarantine(spark, f"{scratch}/{name}").count() == 1 - typed
+
+
+def test_long_top_list_is_numbered_like_a_short_one(spark):
+    from colloq.operators import selection
+
+    kept = spark.range(3000).selectExpr("1990 as decade", "cast(id as string) as w1", "'x' as w2", "(id % 700) / 1000 as npmi")
+    long = selection.top_n_per_bucket(kept, 2000).select("w1", "rank").collect()
+    short = {r.w1: r["rank"] for r in selection.top_n_per_bucket(kept, 900).collect()}
+    assert len(long) == 2000 and {r.w1: r["rank"] for r in long if r["rank"] <= 900} == short
