@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 400_000  # encoded pre-tokens a Python worker remembers before it starts anew
+REMEMBERED = 1_000_000  # encoded pre-tokens a Python worker remembers before it starts anew
 BATCH_CHARS = 2_000_000
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -46,36 +46,6 @@ def split_pattern(last: int = sys.maxunicode) -> re.Pattern:
         f"|[{white}]+(?![^{white}])|[{white}]+")
 
 
-class RankQueue:
-    """Positions by rank; pop() gives the leftmost position of the lowest rank."""
-
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.leaves: dict[int, int] = {}
-        self.root = 0
-
-    def push(self, rank: int, position: int) -> None:
-        if bucket := self.buckets.get(rank):
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        self.leaves[rank >> 8] = self.leaves.get(rank >> 8, 0) | 1 << (rank & 255)
-        self.root |= 1 << (rank >> 8)
-
-    def pop(self) -> tuple[int, int]:
-        high = (self.root & -self.root).bit_length() - 1
-        leaf = self.leaves[high]
-        rank = high << 8 | (leaf & -leaf).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.leaves[high] = leaf & leaf - 1
-            if not self.leaves[high]:
-                self.root &= self.root - 1
-        return rank, position
-
-
 class ByteBpe(dict):
     """Encoder and decoder; as a dict it remembers pre-tokens and their packed ids."""
 
@@ -96,29 +66,42 @@ class ByteBpe(dict):
             return [ranks[piece]]
         n = len(piece)
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        due: list[int | None] = [None] * (n + 1)
-        queue = RankQueue()
-
-        def look(at: int) -> None:
-            """Queue the pair that starts at ``at``, if it can merge."""
-            middle = after[at]
-            due[at] = rank = ranks.get(piece[at : after[middle]]) if middle < n else None
-            if rank is not None:
-                queue.push(rank, at)
-
-        for at in range(n - 1):
-            look(at)
-        while queue.root:
-            rank, at = queue.pop()
-            if due[at] != rank:
+        due = [ranks.get(piece[at : at + 2]) for at in range(n - 1)] + [None, None]
+        buckets: dict[int, list[int]] = {}  # positions by rank, leftmost first
+        leaves: dict[int, int] = {}  # a bit for each filled bucket, 64 to a leaf
+        root = 0  # a bit for each leaf in use
+        waiting = [(rank, at) for at, rank in enumerate(due) if rank is not None]
+        while waiting or root:
+            for rank, at in waiting:
+                if rank in buckets:
+                    heappush(buckets[rank], at)
+                else:
+                    buckets[rank] = [at]
+                    high = rank >> 6
+                    leaves[high] = leaves.get(high, 0) | 1 << (rank & 63)
+                    root |= 1 << high
+            waiting = []
+            high = (root & -root).bit_length() - 1
+            leaf = leaves[high]
+            rank = high << 6 | (leaf & -leaf).bit_length() - 1
+            bucket = buckets[rank]
+            at = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                leaves[high] = leaf = leaf & leaf - 1
+                if not leaf:
+                    root &= root - 1
+            if due[at] != rank:  # the pair has changed since
                 continue
             gone = after[at]
             due[gone] = None
-            after[at] = after[gone]
-            before[after[at]] = at
-            look(at)
-            if at:
-                look(before[at])
+            after[at] = middle = after[gone]
+            before[middle] = at
+            for left, middle in ((at, middle), (before[at], at)):
+                if left >= 0:
+                    due[left] = rank = ranks.get(piece[left : after[middle]]) if middle < n else None
+                    if rank is not None:
+                        waiting.append((rank, left))
         ids, at = [], 0
         while at < n:
             ids.append(ranks[piece[at : after[at]]])
