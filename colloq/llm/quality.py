@@ -31,10 +31,11 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _combined(hashes: Column, width: int) -> Column:
-    """One hash for each word and the ``width`` - 1 after it, fewer near the end."""
-    following = [F.slice(hashes, k + 1, F.size(hashes)).alias(f"h{k}") for k in range(1, width)]
-    return F.transform(F.arrays_zip(hashes.alias("h0"), *following), lambda words: F.xxhash64(words))
+def _followed(hashes: Column, others: Column, by: int) -> Column:
+    """One hash for each element and the one ``by`` places after it in ``others``, if there is one."""
+    return F.slice(
+        F.zip_with(hashes, F.slice(others, by + 1, F.greatest(F.size(others), F.lit(1))), lambda a, b: F.xxhash64(a, b)),
+        1, F.greatest(F.size(hashes), F.lit(0)))
 
 
 def _bucket(gram: Column) -> Column:
@@ -42,7 +43,7 @@ def _bucket(gram: Column) -> Column:
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
-    """Add the five counts of STATISTICS for column ``text``, and ``_hashes`` of its words.
+    """Add the five counts of STATISTICS for column ``text``, and ``_hashes`` and ``_pairs`` of its words.
 
     A null text has no words. n_repeat_words counts the words covered by
     five-word windows that occur more than once in the text, by 64-bit hashes.
@@ -54,8 +55,10 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     rows = (
         docs.withColumns({"_words": _words(text), "_lines": lines})
         .withColumn("_hashes", _hashes(F.col("_words")))
+        .withColumn("_pairs", _followed(F.col("_hashes"), F.col("_hashes"), 1))
         .withColumn("_windows", F.slice(
-            _combined(F.col("_hashes"), WINDOW), 1, F.greatest(F.size("_hashes") - (WINDOW - 1), F.lit(0))))
+            _followed(_followed(F.col("_pairs"), F.col("_pairs"), 2), F.col("_hashes"), 4),
+            1, F.greatest(F.size("_hashes") - (WINDOW - 1), F.lit(0))))
         .withColumn("_order", F.when(
             F.size(F.array_distinct(windows)) < F.size(windows),
             F.sort_array(F.transform(windows, lambda h, k: F.struct(h.alias("hash"), k.alias("place"))))))
@@ -85,12 +88,18 @@ def target_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     chosen = (
         trusted.select("doc_id").where("doc_id is not null").distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).withColumn("good", F.lit(1)))
+    words = F.col("words")
+    following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+    word, pair = F.xxhash64("at.word"), F.xxhash64(F.xxhash64("at.word"), F.when(F.col("at.next").isNotNull(), F.xxhash64("at.next")))
     counts = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
-        .select("good", _hashes(_words(F.col("text"))).alias("hashes"))
-        .select("good", F.explode(F.concat("hashes", _combined(F.col("hashes"), 2))).alias("gram"))
-        .groupBy(_bucket(F.col("gram")).alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("corpus"), F.count("good").alias("target")))
+        .select("good", _words(F.col("text")).alias("words"))
+        .select("good", F.explode(F.arrays_zip(words.alias("word"), following.alias("next"))).alias("at"))
+        .select("good", _bucket(word).alias("word"), _bucket(pair).alias("pair"))
+        .groupingSets([["word"], ["pair"]], "word", "pair")
+        .agg(F.count(F.lit(1)).alias("corpus"), F.count("good").alias("target"))
+        .groupBy(F.coalesce("word", "pair").alias("bucket"))
+        .agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")))
     found = {r.bucket: (r.corpus, r.target) for r in counts.collect()}  # one row a bucket
     share = sum(t for _, t in found.values()) / max(1, sum(c for c, _ in found.values()))
     if not share:
@@ -110,8 +119,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     """
     ratios = F.from_json(F.lit(json.dumps(target_log_ratios(docs, trusted))), "array<double>")
     rows = with_text_statistics(docs)
-    grams = F.concat("_hashes", _combined(F.col("_hashes"), 2))
-    total = F.aggregate(grams, F.lit(0.0), lambda s, gram: s + F.get(ratios, _bucket(gram)))
+    ratio = lambda gram: F.get(ratios, _bucket(gram))
+    total = F.aggregate(
+        F.zip_with("_hashes", "_pairs", lambda word, pair: ratio(word) + ratio(pair)), F.lit(0.0), lambda s, x: s + x)
     score = F.coalesce(total / F.greatest(2 * F.col("n_words"), F.lit(1)), F.lit(0.0))
     # A filter on the verdict cannot move below a generator, which would make it repeat the word lists.
     judged = rows.select(*docs.columns, F.inline(F.array(F.struct(*STATISTICS, score.alias("score")))))
