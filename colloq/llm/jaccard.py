@@ -35,7 +35,7 @@ COUNTED_TOGETHER = 4_000_000  # shingles a task holds while it looks for repeats
 ORDERING_HINTS = 200_000  # most frequent shingles that are placed last in every set
 HINT_COUNT = 16
 DISTANCES = (1, 2, 4, 8, 16, 32, 64)  # places between the members of a list that are compared first
-SKETCH = 8  # 64-bit words of the parity sketch that bounds a pair's overlap
+SKETCH = 16  # 64-bit words of the parity sketch that bounds a pair's overlap
 
 SET_SCHEMA = "doc_id long, node long, n int, prefix array<long>, elements array<long>, sketch array<long>"
 
