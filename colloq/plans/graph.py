@@ -57,51 +57,45 @@ def collocation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chain_phrases(kept: DataFrame, group: str = "decade", max_words: int = 5) -> DataFrame:
-    """Multiword expressions grown from kept pairs that share a word.
+def chain_phrases(kept: DataFrame, group: str = "decade") -> DataFrame:
+    """Multiword expressions of any length, grown from kept pairs that share a word.
 
-    A chain w1 w2 ... wk exists when every neighboring pair (wi, wi+1) is a
-    kept collocation of the group and no word repeats. Chains grow one word
-    per round by joining the chain's last word with the first word of a kept
-    pair; each round is one shuffled join and one stored table, and growth
-    stops when a round adds nothing or chains reach ``max_words`` words.
-    A chain is rescored from its links: ``score`` is its weakest link's NPMI
-    (the chain is only as tight as its loosest pair) and ``mean_npmi`` the
-    mean over its links.
+    Two words are linked if each is the other's strongest neighbor on that side
+    (ties go to the later word), so a word has at most one link to either side
+    and the links form separate chains. A ring is opened at its weakest link.
+    The output therefore never exceeds the number of kept pairs.
 
-    Returns (group, phrase, words, score, mean_npmi) for chains of three or
-    more words.
+    Returns (group, phrase, words, score, mean_npmi) for chains of three or more
+    words: ``score`` is the weakest link's NPMI, mean_npmi the mean over links.
     """
-    links = materialize(kept.select(group, "w1", "w2", "npmi").where(F.col("w1") != F.col("w2")))
-    chains = links.select(
-        group, F.array("w1", "w2").alias("chain"), F.col("w2").alias("last"),
-        F.col("npmi").alias("score"), F.col("npmi").alias("npmi_sum"),
-    )
-    grown_all = None
-    for words in range(3, max_words + 1):
-        step = chains.join(
-            links.withColumnRenamed("w1", "last"), [group, "last"]
-        ).where(~F.array_contains("chain", F.col("w2")))
-        chains = materialize(step.select(
-            group,
-            F.concat("chain", F.array("w2")).alias("chain"),
-            F.col("w2").alias("last"),
-            F.least("score", "npmi").alias("score"),
-            (F.col("npmi_sum") + F.col("npmi")).alias("npmi_sum"),
-        ))
-        if chains.limit(1).count() == 0:
-            break
-        grown_all = chains if grown_all is None else grown_all.unionByName(chains)
-    if grown_all is None:
-        return kept.sparkSession.createDataFrame(
-            [], f"{group} int, phrase string, words int, score double, mean_npmi double")
-    return grown_all.select(
-        group,
-        F.concat_ws(" ", "chain").alias("phrase"),
-        F.size("chain").cast("int").alias("words"),
-        "score",
-        (F.col("npmi_sum") / (F.size("chain") - 1)).alias("mean_npmi"),
-    )
+    pairs = kept.where("w1 <> w2")
+    after = pairs.groupBy(group, "w1").agg(F.max(F.struct("npmi", "w2")).alias("best")).select(group, "w1", "best.w2", "best.npmi")
+    before = pairs.groupBy(group, "w2").agg(F.max(F.struct("npmi", "w1")).alias("best")).select(group, "best.w1", "w2")
+    links = materialize(after.join(before, [group, "w1", "w2"]))
+    chains = connected_components(links.select(group, F.col("w1").alias("src"), F.col("w2").alias("dst")), group)
+    owned = materialize(links.join(chains.withColumnRenamed("node", "w1"), [group, "w1"]))
+    rings = (
+        owned.groupBy(group, "component").agg(F.count(F.lit(1)).alias("links"), F.min(F.struct("npmi", "w1"))["w1"].alias("w1"))
+        .join(chains.groupBy(group, "component").agg(F.count(F.lit(1)).alias("members")), [group, "component"])
+        .where("links = members"))
+    links = materialize(owned.join(rings.select(group, "w1"), [group, "w1"], "left_anti"))
+
+    # Each word's place is its number of predecessors; every round doubles the distance looked back.
+    back = links.select(group, F.col("w2").alias("node"), F.col("w1").alias("back"), "npmi")
+    places = materialize(
+        chains.join(back, [group, "node"], "left")
+        .withColumn("place", F.when(F.col("back").isNull(), 0).otherwise(1)))
+    while not places.where("back is not null").isEmpty():
+        earlier = places.select(group, F.col("node").alias("back"), F.col("back").alias("further"), F.col("place").alias("more"))
+        places = materialize(places.join(earlier, [group, "back"], "left").select(
+            group, "node", "component", F.col("further").alias("back"), "npmi",
+            (F.col("place") + F.coalesce("more", F.lit(0))).alias("place")))
+    return (
+        places.groupBy(group, "component").agg(
+            F.sort_array(F.collect_list(F.struct("place", "node"))).alias("chain"),
+            F.min("npmi").alias("score"), F.avg("npmi").alias("mean_npmi"))
+        .where(F.size("chain") > 2)
+        .select(group, F.array_join("chain.node", " ").alias("phrase"), F.size("chain").alias("words"), "score", "mean_npmi"))
 
 
 def phrase_chaining(spark: SparkSession, data_dir: str) -> DataFrame:

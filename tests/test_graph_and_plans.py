@@ -74,36 +74,55 @@ def test_flagship_uses_bounded_top_n_and_broadcast_sums(spark):
     assert "Python" not in plan
 
 
-def brute_chains(edges, max_words):
-    """All simple chains of 3..max_words words over (group, a, b, npmi) links."""
-    by_first = {}
-    for g, a, b, s in edges:
+def brute_chains(pairs):
+    """Chains of three or more words over (group, a, b, npmi), walked link by link."""
+    after, before = {}, {}
+    for g, a, b, npmi in pairs:
         if a != b:
-            by_first.setdefault((g, a), []).append((b, s))
-    out = {}
-    frontier = [(g, [a, b], [s]) for g, a, b, s in edges if a != b]
-    while frontier:
-        nxt = []
-        for g, chain, scores in frontier:
-            if len(chain) >= max_words:
-                continue
-            for b, s in by_first.get((g, chain[-1]), []):
-                if b not in chain:
-                    item = (g, chain + [b], scores + [s])
-                    out[(g, " ".join(item[1]))] = (min(item[2]), sum(item[2]) / len(item[2]))
-                    nxt.append(item)
-        frontier = nxt
-    return out
+            after[g, a] = max(after.get((g, a), (npmi, b)), (npmi, b))
+            before[g, b] = max(before.get((g, b), (npmi, a)), (npmi, a))
+    links = {(g, a): (b, npmi) for (g, a), (npmi, b) in after.items() if before[g, b][1] == a}
+    for start in list(links):  # open rings at their weakest link
+        ring, at = [], start
+        while at in links and at not in ring:
+            ring.append(at)
+            at = at[0], links[at][0]
+        if at == start and at in links:
+            del links[min(ring, key=lambda k: (links[k][1], k[1]))]
+    heads = set(links) - {(g, b) for (g, _), (b, _) in links.items()}
+    found = {}
+    for g, word in heads:
+        chain, scores = [word], []
+        while (g, chain[-1]) in links:
+            word, npmi = links[g, chain[-1]]
+            chain.append(word)
+            scores.append(npmi)
+        if len(chain) > 2:
+            found[g, " ".join(chain)] = (len(chain), min(scores), sum(scores) / len(scores))
+    return found
+
+
+def check_chains(kept):
+    from colloq.plans.graph import chain_phrases
+
+    got = {(r.decade, r.phrase): (r.words, r.score, r.mean_npmi) for r in chain_phrases(kept).collect()}
+    expected = brute_chains([(r.decade, r.w1, r.w2, r.npmi) for r in kept.collect()])
+    assert got.keys() == expected.keys()
+    for key, (words, score, mean) in got.items():
+        assert (words, score) == expected[key][:2]
+        assert abs(mean - expected[key][2]) < 1e-9
+    return got
 
 
 def test_phrase_chains_match_brute_force(spark):
-    from colloq.plans.graph import chain_phrases
+    folder = f"{data_root()}/sf0.001"
+    check_chains(SEL.filter_collocations(Corpus(spark, folder).scored).select("decade", "w1", "w2", "npmi"))
+
 
-    edges = [(1, "a", "b", 0.9), (1, "b", "c", 0.8), (1, "c", "d", 0.7), (1, "c", "a", 0.6),
-             (1, "b", "e", 0.5), (2, "a", "b", 0.9), (2, "x", "x", 1.0)]
-    kept = spark.createDataFrame(edges, "decade int, w1 string, w2 string, npmi double")
-    got = {(r.decade, r.phrase): (r.score, r.mean_npmi) for r in chain_phrases(kept, max_words=5).collect()}
-    expected = brute_chains(edges, 5)
-    assert set(got) == set(expected)
-    for k, (score, mean) in expected.items():
-        assert abs(got[k][0] - score) < 1e-12 and abs(got[k][1] - mean) < 1e-12
+def test_long_phrases_and_rings(spark):
+    rows = [(1, f"n{i:02d}", f"n{i + 1:02d}", 0.5 + i / 100) for i in range(20)]
+    rows += [(1, "n03", "n09", 0.1), (1, "self", "self", 0.9)]
+    rows += [(2, "a", "b", 0.7), (2, "b", "c", 0.6), (2, "c", "a", 0.8)]  # a ring that opens between b and c
+    got = check_chains(spark.createDataFrame(rows, "decade int, w1 string, w2 string, npmi double"))
+    assert {words for words, _, _ in got.values()} == {21, 3}
+    assert (2, "c a b") in got
