@@ -31,15 +31,8 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _followed(hashes: Column, others: Column, by: int) -> Column:
-    """One hash for each element and the one ``by`` places after it in ``others``, if there is one."""
-    return F.slice(
-        F.zip_with(hashes, F.slice(others, by + 1, F.greatest(F.size(others), F.lit(1))), lambda a, b: F.xxhash64(a, b)),
-        1, F.greatest(F.size(hashes), F.lit(0)))
-
-
 def _bucket(gram: Column) -> Column:
-    return gram.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+    return gram.bitwiseAND(F.lit(BUCKETS - 1))
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
@@ -55,9 +48,9 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     rows = (
         docs.withColumns({"_words": _words(text), "_lines": lines})
         .withColumn("_hashes", _hashes(F.col("_words")))
-        .withColumn("_pairs", _followed(F.col("_hashes"), F.col("_hashes"), 1))
+        .withColumn("_pairs", F.transform("_hashes", lambda h, k: F.xxhash64(h, F.get("_hashes", k + 1))))
         .withColumn("_windows", F.slice(
-            _followed(_followed(F.col("_pairs"), F.col("_pairs"), 2), F.col("_hashes"), 4),
+            F.transform("_pairs", lambda pair, k: F.xxhash64(pair, F.get("_pairs", k + 2), F.get("_hashes", k + 4))),
             1, F.greatest(F.size("_hashes") - (WINDOW - 1), F.lit(0))))
         .withColumn("_order", F.when(
             F.size(F.array_distinct(windows)) < F.size(windows),
@@ -95,11 +88,8 @@ def target_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
         .select("good", _words(F.col("text")).alias("words"))
         .select("good", F.explode(F.arrays_zip(words.alias("word"), following.alias("next"))).alias("at"))
-        .select("good", _bucket(word).alias("word"), _bucket(pair).alias("pair"))
-        .groupingSets([["word"], ["pair"]], "word", "pair")
-        .agg(F.count(F.lit(1)).alias("corpus"), F.count("good").alias("target"))
-        .groupBy(F.coalesce("word", "pair").alias("bucket"))
-        .agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")))
+        .select("good", F.explode(F.array(_bucket(word), _bucket(pair))).alias("bucket"))
+        .groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("good").alias("target")))
     found = {r.bucket: (r.corpus, r.target) for r in counts.collect()}  # one row a bucket
     share = sum(t for _, t in found.values()) / max(1, sum(c for c, _ in found.values()))
     if not share:
@@ -119,7 +109,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     """
     ratios = F.from_json(F.lit(json.dumps(target_log_ratios(docs, trusted))), "array<double>")
     rows = with_text_statistics(docs)
-    ratio = lambda gram: F.get(ratios, _bucket(gram))
+    ratio = lambda gram: ratios[_bucket(gram)]
     total = F.aggregate(
         F.zip_with("_hashes", "_pairs", lambda word, pair: ratio(word) + ratio(pair)), F.lit(0.0), lambda s, x: s + x)
     score = F.coalesce(total / F.greatest(2 * F.col("n_words"), F.lit(1)), F.lit(0.0))
