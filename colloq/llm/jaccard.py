@@ -145,9 +145,8 @@ def _subsets(largest: int, percent: int) -> Callable:
                 own = pa.array(np.concatenate(owners))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), batch.column("node").take(own),
-                     batch.column("n").take(own), pa.array(np.zeros(len(own), np.int32)),
-                     batch.column("sketch").take(own)],
-                    ["shingle", "node", "n", "place", "sketch"])
+                     batch.column("n").take(own), pa.array(np.zeros(len(own), np.int32))],
+                    ["shingle", "node", "n", "place"])
 
     return rows
 
@@ -242,10 +241,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     boundary = choose_boundary(small, percent)
     postings = (
         first.where(100 * F.col("n") > percent * boundary)
-        .select("node", "n", "sketch", F.posexplode("prefix").alias("place", "shingle"))
-        .select("shingle", "node", "n", "place"))
+        .select("node", "n", "prefix", F.posexplode("prefix").alias("place", "shingle"))
+        .select("shingle", "node", "n", "place", F.get("prefix", F.col("place") - 1).alias("previous")))
     subsets = small.where(F.col("n") <= boundary).mapInArrow(
-        _subsets(boundary, percent), "shingle long, node long, n int, place int, sketch array<long>")
+        _subsets(boundary, percent), "shingle long, node long, n int, place int").withColumn("previous", F.lit(None).cast("long"))
     by_size = Window.partitionBy("shingle").orderBy("n", "node")
     whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     me = F.struct("node", "n", "place")
@@ -261,7 +260,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
         .where((100 * F.coalesce("before1.n", F.lit(0)) >= percent * F.col("n"))
                | (100 * F.col("n") >= percent * F.col("after")))
         .where(100 * (F.col("n") - F.col("place")) >= percent * (F.col("n") + F.col("front")))
-        .select("shingle", "me", *[f"before{k}" for k in DISTANCES]))
+        .select("shingle", "previous", "me", *[f"before{k}" for k in DISTANCES]))
 
     sketches = materialize(first.groupBy("node").agg(F.max("sketch").alias("sketch"), F.max("n").alias("n")))
     near = [lists.where((F.col("me.node") != F.col(f"before{k}.node")) & _may_link("me", f"before{k}", percent))
@@ -275,18 +274,20 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     groups = connected_components(links)
 
     open_lists = (
-        lists.select("shingle", "me", F.col("me.node").alias("node"))
+        lists.select("shingle", "previous", "me", F.col("me.node").alias("node"))
         .join(groups, "node", "left")
         .withColumn("component", F.coalesce("component", "node")))
     mixed = (
         open_lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low <> high").select("shingle"))
     sides = materialize(open_lists.join(mixed, "shingle").join(sketches.drop("n"), "node"))
-    x, y = (sides.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("me", "component", "sketch")])
+    x, y = (sides.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("previous", "me", "component", "sketch")])
             for k in ("a", "b"))
+    # Two sets with the same previous shingle meet in its list too, so a run they share gives one row.
     rest = (
         x.join(y, "shingle").where(
-            (F.col("me_a.node") < F.col("me_b.node")) & (F.col("component_a") != F.col("component_b"))
+            F.coalesce(F.col("previous_a") != F.col("previous_b"), F.lit(True))
+            & (F.col("me_a.node") < F.col("me_b.node")) & (F.col("component_a") != F.col("component_b"))
             & _may_link("me_a", "me_b", percent)
             & _sketches_allow(F.col("me_a.n") + F.col("me_b.n"), percent))
         .select(F.col("me_a.node").alias("a"), F.col("me_b.node").alias("b")).distinct())
