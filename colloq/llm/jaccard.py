@@ -291,12 +291,19 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
             & _may_link("me_a", "me_b", percent)
             & _sketches_allow(F.col("me_a.n") + F.col("me_b.n"), percent))
         .select(F.col("me_a.node").alias("a"), F.col("me_b.node").alias("b")).distinct())
-    links = links.union(_verified(materialize(rest), docs, sets, width, percent))
-    groups = connected_components(links)
+    more = _verified(materialize(rest), docs, sets, width, percent)
+    # Only the components that the new links touch are merged; the links inside them are settled.
+    for side in ("a", "b"):
+        more = more.join(groups.withColumnsRenamed({"node": side, "component": f"component_{side}"}), side, "left")
+    merged = connected_components(more.select(
+        F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b")))
 
     named = (
         sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    named = join_counted(
+        named, merged.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component")
+    named = named.select("node", "doc_id", F.coalesce("whole", "component").alias("component"))
     named = materialize(named)
     smallest = named.groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n_texts"))
