@@ -96,24 +96,23 @@ class ItemIndex:
         lengths = np.array([len(t) for t in texts])
         bounds = np.concatenate(([0], np.cumsum(lengths + max(SIZES))))
         starts = np.concatenate([np.arange(a, a + n, STRIDE) for a, n in zip(bounds, lengths)])
-        candidates: set[tuple[int, int]] = set()
+        inside = np.repeat(np.arange(len(texts)), -(-lengths // STRIDE))
+        candidates: set[tuple[int, int, int]] = set()
         for size in sorted(self.sizes):
             for keys in window_keys(words, starts, size):
                 hit = np.flatnonzero(self.maybe[keys >> np.uint64(42)])
                 low, high = (np.searchsorted(self.keys, keys[hit], side) for side in ("left", "right"))
                 for h, a, b in zip(hit[low < high], low[low < high], high[low < high]):
-                    candidates.update(zip(self.owners[a:b].tolist(), (starts[h] - self.offsets[a:b]).tolist()))
+                    candidates.update((owner, start, int(inside[h])) for owner, start in zip(
+                        self.owners[a:b].tolist(), (starts[h] - self.offsets[a:b]).tolist()))
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for owner, start in sorted(candidates):
+        for owner, start, text in sorted(candidates):  # an item that a text cuts off starts before the text
             item, wanted, most = self.items[owner]
-            text = int(np.searchsorted(bounds, max(start, 0), "right")) - 1
-            if start < bounds[text]:
-                text = max(0, text)
             low, high = max(start - most, bounds[text]), min(start + len(wanted) + most, bounds[text] + lengths[text])
             if best.get((text, item), (most + 1, 0))[0] == 0:
                 continue
             near = words[low:high]
-            if np.array_equal(words[start : start + len(wanted)], wanted) if start >= 0 else False:
+            if start >= bounds[text] and np.array_equal(words[start : start + len(wanted)], wanted):
                 found = 0, start - bounds[text]
             elif np.isin(wanted, near).sum() < len(wanted) - most:
                 continue

@@ -59,6 +59,14 @@ def test_benchmark_passages_with_edits(spark):
     assert contamination.find_benchmark_passages(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_texts_that_begin_or_end_inside_an_item():
+    item = np.arange(1, 41, dtype=np.uint64) * np.uint64(2**40 + 7)
+    other = np.arange(1, 60, dtype=np.uint64) * np.uint64(2**41 + 9)
+    index = contamination.ItemIndex([(5, item)], 80)
+    texts = [other, item[1:], other, np.concatenate([item[4:], other]), item[:-4], item]
+    assert list(index.search(texts)) == [(1, 5, 0, 1), (3, 5, 0, 4), (4, 5, 0, 4), (5, 5, 0, 0)]
+
+
 def test_edit_distance():
     a = np.array([1, 2, 3, 4], np.uint64)
     assert contamination.edit_distance(a, np.array([9, 1, 2, 3, 4, 9], np.uint64)) == (0, 5)
