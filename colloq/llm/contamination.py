@@ -6,9 +6,9 @@ a small edit distance then agree in most places. Several hash tables sample a
 few places each; windows of a document that share a key with a window of an
 item are candidates, and the edit distance decides.
 
-Document windows start every STRIDE words and item windows at every word, so
-each alignment is covered. Windows have the largest standard size that fits the
-item with room for the stride.
+Windows start at every word and are short beside the item, so that each alignment
+has many of them and edits cannot spoil all. Items of few words use runs of
+three words read whole: with a fifth of the words edited, one such run is left.
 """
 
 from __future__ import annotations
@@ -24,19 +24,22 @@ from colloq.llm.shingles import mix, word_hashes
 from colloq.llm.tables import join_counted
 from colloq.session import materialize
 
-STRIDE = 4
-SIZES = (4, 8, 16, 32)  # words of a window
+RUN, WALK = SIZES = 3, 8  # words of a window: read whole, and walked
+LEAST_WALKED = 16  # words of the shortest item that is searched by walks
 TABLES = 16
 SAMPLED = 5  # places of the walk in a key
 LEAST_WORDS = 7  # shorter items cannot be told from chance
 ITEMS_TOGETHER = 20_000
 SEARCHED_TOGETHER = 2_000_000
+COMPARED_TOGETHER = 2_000_000
 
 _BREAKS = np.ones(256, bool)
 _BREAKS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = False
 _RANDOM = np.random.default_rng(7)
 _STEPS = _RANDOM.integers(1, 2**63, max(SIZES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACES = {s: [np.sort(_RANDOM.choice(s, min(SAMPLED, s), replace=False)) for _ in range(TABLES)] for s in SIZES}
+_PLACES = {  # the last place is always read, as it lies furthest into the window
+    RUN: [np.arange(RUN)],
+    WALK: [np.append(np.sort(_RANDOM.choice(WALK - 1, SAMPLED - 1, replace=False)), WALK - 1) for _ in range(TABLES)]}
 
 
 def text_words(text: str | None) -> np.ndarray:
@@ -50,7 +53,7 @@ def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np
     for step in range(size):
         word = words[at]
         seen.append(word)
-        at += ((word * _STEPS[step]) >> np.uint64(63)).astype(np.int64)
+        at += 1 if size == RUN else ((word * _STEPS[step]) >> np.uint64(63)).astype(np.int64)
     for table, places in enumerate(_PLACES[size]):
         key = np.full(len(starts), table * len(SIZES) + SIZES.index(size), np.uint64)
         for place in places:
@@ -76,7 +79,7 @@ class ItemIndex:
         keys, owners, offsets = [], [], []
         self.sizes = set()
         for k, (_, words, _) in enumerate(self.items):
-            size = max(s for s in SIZES if s + STRIDE - 1 <= len(words))
+            size = WALK if len(words) >= LEAST_WALKED else RUN
             self.sizes.add(size)
             starts = np.arange(len(words) - size + 1)
             for table in window_keys(words, starts, size):
@@ -90,23 +93,49 @@ class ItemIndex:
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.keys >> np.uint64(42)] = True
 
+    def _likely(self, words: np.ndarray, found: np.ndarray) -> Iterator[list[int]]:
+        """The distinct columns of ``found`` (item, start, text) with enough words of the item around them."""
+        owners, places, texts = found[:, np.lexsort(found[::-1])]
+        new = np.ones(len(owners), bool)
+        new[1:] = (np.diff(owners) != 0) | (np.diff(places) != 0) | (np.diff(texts) != 0)
+        owners, places, texts = owners[new], places[new], texts[new]
+        bounds = np.searchsorted(owners, np.arange(len(self.items) + 1))
+        for owner in np.unique(owners):
+            _, wanted, most = self.items[owner]
+            known, times = np.unique(wanted, return_counts=True)
+            near = np.arange(-most, len(wanted) + most)
+            step = max(1, COMPARED_TOGETHER // len(near))
+            for low in range(bounds[owner], bounds[owner + 1], step):
+                part = slice(low, min(low + step, bounds[owner + 1]))
+                around = words[np.clip(places[part, None] + near, 0, len(words) - 1)]
+                at = np.minimum(np.searchsorted(known, around), len(known) - 1)
+                same = known[at] == around
+                many = np.flatnonzero(np.count_nonzero(same, axis=1) >= len(wanted) - most)
+                row, column = np.nonzero(same[many])
+                present = np.zeros((len(many), len(known)), bool)
+                present[row, at[many[row], column]] = True
+                for k in many[present @ times >= len(wanted) - most] + low:
+                    yield [int(owner), int(places[k]), int(texts[k])]
+
     def search(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, first word, edits) of the best match of each item found in a text."""
         words = np.concatenate([x for t in texts for x in (t, np.zeros(max(SIZES), np.uint64))])
         lengths = np.array([len(t) for t in texts])
         bounds = np.concatenate(([0], np.cumsum(lengths + max(SIZES))))
-        starts = np.concatenate([np.arange(a, a + n, STRIDE) for a, n in zip(bounds, lengths)])
-        inside = np.repeat(np.arange(len(texts)), -(-lengths // STRIDE))
-        candidates: set[tuple[int, int, int]] = set()
+        inside = np.repeat(np.arange(len(texts)), lengths)
+        starts = np.arange(len(inside)) + max(SIZES) * inside
+        found = [np.zeros((3, 0), np.int64)]
         for size in sorted(self.sizes):
             for keys in window_keys(words, starts, size):
                 hit = np.flatnonzero(self.maybe[keys >> np.uint64(42)])
                 low, high = (np.searchsorted(self.keys, keys[hit], side) for side in ("left", "right"))
-                for h, a, b in zip(hit[low < high], low[low < high], high[low < high]):
-                    candidates.update((owner, start, int(inside[h])) for owner, start in zip(
-                        self.owners[a:b].tolist(), (starts[h] - self.offsets[a:b]).tolist()))
+                many = high - low
+                at = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+                window = np.repeat(hit, many)
+                found.append(np.stack((self.owners[at], starts[window] - self.offsets[at], inside[window])))
+        candidates = self._likely(words, np.concatenate(found, axis=1))
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for owner, start, text in sorted(candidates):  # an item that a text cuts off starts before the text
+        for owner, start, text in candidates:  # an item that a text cuts off starts before the text
             item, wanted, most = self.items[owner]
             low, high = max(start - most, bounds[text]), min(start + len(wanted) + most, bounds[text] + lengths[text])
             if best.get((text, item), (most + 1, 0))[0] == 0:

@@ -59,6 +59,23 @@ def test_benchmark_passages_with_edits(spark):
     assert contamination.find_benchmark_passages(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_passages_with_a_fifth_of_their_words_edited():
+    rng = random.Random(8)
+    word = lambda: rng.getrandbits(63)
+    for length in range(contamination.LEAST_WORDS, 71):
+        items = [(k, [word() for _ in range(length)]) for k in range(60)]
+        texts = []
+        for _, words in items:
+            changed = list(words)
+            for at in sorted(rng.sample(range(length), length // 5), reverse=True):
+                changed[at : at + 1] = rng.choice([[], [word()], [word()], [changed[at], word()]])
+            texts.append(np.array([word() for _ in range(rng.randint(0, 40))] + changed + [word()], np.uint64))
+        arrays = [(k, np.array(words, np.uint64)) for k, words in items]
+        close = {(k, k) for k, words in arrays if contamination.edit_distance(words, texts[k])[0] <= length // 5}
+        found = {(text, item) for text, item, _, _ in contamination.ItemIndex(arrays, 80).search(texts)}
+        assert len(close) == 60 and found <= close and len(found) >= 59, length
+
+
 def test_texts_that_begin_or_end_inside_an_item():
     item = np.arange(1, 41, dtype=np.uint64) * np.uint64(2**40 + 7)
     other = np.arange(1, 60, dtype=np.uint64) * np.uint64(2**41 + 9)
