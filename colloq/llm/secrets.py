@@ -1,7 +1,8 @@
-"""Secret scan: credential-like spans, told apart by who owns them.
+"""Secret scan: credential-like spans, told apart by how far they spread.
 
-Patterns find candidates. A candidate whose value appears with many owners is a
-widely copied example; one that stays with a single owner or two looks live.
+Patterns find candidates. A candidate whose value appears with many owners or in
+many different texts is a widely copied example; one that stays with an owner or
+two and in few texts looks live.
 All of it is DataFrame expressions.
 """
 
@@ -28,6 +29,7 @@ MORE_KINDS = {
 }
 KINDS = BASE_KINDS | MORE_KINDS
 COPIED_OWNERS = 3  # a value with so many distinct owners counts as a copied example
+COPIED_TEXTS = 10  # and so does one in so many distinct texts, even of a single owner
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:long>"
 
 
@@ -65,17 +67,21 @@ def find_spans(docs: DataFrame) -> DataFrame:
 def judge_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     """(doc_id, text_key, spans, live): spans of each row and those that look live.
 
-    A value's reach is its number of distinct owners and of distinct documents
-    over the whole corpus. From COPIED_OWNERS owners on it is a copied example;
-    a null owner counts as one more owner. ``live`` is a subset of ``spans``.
+    A value's reach is its number of distinct owners and of distinct texts over
+    the whole corpus. From COPIED_OWNERS owners or COPIED_TEXTS texts on it is a
+    copied example. A null owner counts as one more owner, and exact copies of a
+    text count once. ``live`` is a subset of ``spans``.
     """
     found = materialize(find_spans(docs.select(
         "doc_id", "text", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner")))
         .select("doc_id", "owner", F.xxhash64("text").alias("text_key"), "spans"))
     values = found.select("doc_id", "owner", "text_key", F.explode("spans").alias("span"))
+    places = F.array(F.struct(F.lit(True).alias("owns"), F.xxhash64("owner").alias("key")),
+                     F.struct(F.lit(False).alias("owns"), F.col("text_key").alias("key")))
     copied = (
-        values.groupBy(F.col("span.value").alias("value"), "owner").agg(F.count(F.lit(1)).alias("uses"))
-        .groupBy("value").agg(F.count(F.lit(1)).alias("owners")).where(F.col("owners") >= COPIED_OWNERS))
+        values.select(F.col("span.value").alias("value"), F.explode(places).alias("place")).distinct()
+        .groupBy("value").agg(F.count_if("place.owns").alias("owners"), F.count_if(~F.col("place.owns")).alias("texts"))
+        .where((F.col("owners") >= COPIED_OWNERS) | (F.col("texts") >= COPIED_TEXTS)))
     live = (
         values.select("doc_id", "text_key", "span", F.col("span.value").alias("value")).distinct()
         .join(copied, "value", "left_anti")
