@@ -16,11 +16,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colloq.session import materialize
+
 ORDER = 4
-LARGEST_MODEL = 500_000  # most frequent n-grams a language keeps
 DISCOUNT = 0.75
 COUNTED_TOGETHER = 4_000_000
 SCORED_TOGETHER = 2_000_000
@@ -80,6 +81,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counted()
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams and counts of each language in a batch as two byte strings."""
+    for batch in batches:
+        langs = batch.column("lang").dictionary_encode()
+        which = langs.indices.to_numpy()
+        grams, uses = (batch.column(c).to_numpy() for c in ("gram", "uses"))
+        names = langs.dictionary
+        yield pa.RecordBatch.from_arrays(
+            [names, *(pa.array([values[which == k].tobytes() for k in range(len(names))], pa.binary())
+                      for values in (grams, uses))], ["lang", "grams", "uses"])
+
+
 class KneserNey:
     """Interpolated model over packed n-grams; order k - 1 counts distinct left neighbours."""
 
@@ -153,19 +166,24 @@ class LanguageModels:
 
 
 def learn_languages(texts: DataFrame) -> LanguageModels:
-    """Models from all rows of ``texts`` with a non-null ``lang`` and ``text``."""
-    by_use = Window.partitionBy("lang").orderBy(F.desc("uses"), "gram")
-    counts = (
+    """Models from all rows of ``texts`` with a non-null ``lang`` and ``text``.
+
+    A model keeps every n-gram of its language, so that rare ones still count as
+    neighbours of shorter n-grams. All models together have to fit in memory.
+    """
+    counts = materialize(
         texts.where("lang is not null and text is not null").select("lang", "text")
         .mapInArrow(_count, "lang string, gram long, uses long")
         .groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
-        .withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= LARGEST_MODEL)
-        .groupBy("lang").agg(F.collect_list("gram").alias("grams"), F.collect_list("uses").alias("uses")))
+        .mapInArrow(_pack, "lang string, grams binary, uses binary"))
+    parts: dict[str, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+    for row in counts.toLocalIterator():
+        parts[row.lang].append((np.frombuffer(row.grams, np.uint64), np.frombuffer(row.uses, np.int64)))
     models = {}
-    for row in counts.toLocalIterator():  # one bounded model at a time
-        grams = np.array(row.grams, np.int64).view(np.uint64)
+    for lang, found in parts.items():
+        grams, uses = map(np.concatenate, zip(*found))
         order = np.argsort(grams)
-        models[row.lang] = grams[order], np.array(row.uses, np.int64)[order]
+        models[lang] = grams[order], uses[order]
     return LanguageModels(models)
 
 
