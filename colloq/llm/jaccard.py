@@ -37,7 +37,7 @@ HINT_COUNT = 16
 DISTANCES = (1, 2, 4, 8, 16, 32, 64)  # places between the members of a list that are compared first
 SKETCH = 8  # 64-bit words of the parity sketch that bounds a pair's overlap
 
-SET_SCHEMA = "doc_id long, node long, n int, prefix array<long>, elements array<long>, sketch array<long>"
+SET_SCHEMA = "doc_id long, text_key long, node long, n int, prefix array<long>, elements array<long>, sketch array<long>"
 
 
 def shared_size(a: int, b: int, percent: int) -> int:
@@ -123,9 +123,9 @@ def _describe(last: np.ndarray, width: int, percent: int) -> Callable:
                 small.append(elements if new and len(elements) <= LARGEST_SMALL_SET else none)
                 parity.append(sketch(elements) if new else none)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()),
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()),
                  _lists(firsts), _lists(small), _lists(parity)],
-                ["doc_id", "node", "n", "prefix", "elements", "sketch"])
+                ["doc_id", "text_key", "node", "n", "prefix", "elements", "sketch"])
 
     return rows
 
@@ -227,7 +227,12 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     Null texts and texts without words have an empty set and no links. Rows with
     a null doc_id take part in links but never name a group.
     """
-    docs = docs.select("doc_id", "text")
+    return _grouped_texts(docs, percent, width).drop("text_key")
+
+
+def _grouped_texts(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """The rows of ``similar_documents`` with ``text_key``, the hash of the row's text."""
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     texts = docs.select("text")
     hints = (
         texts.mapInArrow(_repeats(width), "shingle long, found long")
@@ -308,20 +313,22 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     smallest = named.groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n_texts"))
     of_node = named.select("node", "component").join(smallest, "component").drop("component")
-    return sets.select("doc_id", "node", F.col("n").cast("long").alias("n_shingles")).join(of_node, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+    return sets.select("doc_id", "text_key", "node", F.col("n").cast("long").alias("n_shingles")).join(of_node, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_texts", F.lit(0)).alias("n_texts"))
 
 
 def keep_one_per_group(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``docs`` with only the smallest doc_id of each group of similar documents.
 
-    Rows that repeat an id and a text are copies too. Documents without words
-    are in no group, and rows without an id are always kept.
+    Rows that repeat an id and a text are copies too. Where an id has several
+    texts, each is judged by its own group. Documents without words are in no
+    group, and rows without an id are always kept.
     """
-    groups = materialize(similar_documents(docs, percent, width).where("doc_id is not null"))
-    surplus = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    kept = join_counted(docs, surplus, "doc_id", "left_anti")
+    groups = materialize(_grouped_texts(docs, percent, width).where("doc_id is not null"))
+    surplus = materialize(groups.where("doc_id <> component_id").select("doc_id", F.col("text_key").alias("_text_key")).distinct())
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    kept = join_counted(keyed, surplus, ["doc_id", "_text_key"], "left_anti").select(docs.columns)
     repeated = materialize(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return kept

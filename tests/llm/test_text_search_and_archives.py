@@ -161,3 +161,10 @@ def test_near_duplicate_groups(spark, data_dir):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows)
     assert len(found) == len(rows)
     assert jaccard.similar_documents(table.limit(0)).count() == 0
+
+
+def test_an_id_keeps_its_unique_text_when_another_is_a_copy(spark):
+    copy, unique = "one two three four five six seven", "quite another text that nobody else has"
+    rows = [(1, copy), (5, copy), (5, unique), (5, unique), (None, copy), (6, None)]
+    kept = jaccard.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, copy), (5, unique), (None, copy), (6, None)} and len(kept) == 4
