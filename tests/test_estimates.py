@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from colloq.plans import analysis, judgments, sketches, stages
 from colloq.plans.corpus import Corpus
-from conftest import data_root
+from helpers import data_root
 
 
 def folders():

@@ -7,7 +7,7 @@ from colloq.operators import counts as C
 from colloq.operators import selection as SEL
 from colloq.plans.corpus import Corpus
 from colloq.plans.graph import collocation_components, connected_components
-from conftest import data_root
+from helpers import data_root
 
 
 def union_find(edges):

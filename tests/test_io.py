@@ -9,7 +9,7 @@ from colloq.__main__ import main
 from colloq.operators import text as T
 from colloq.plans.collocations import extract_collocations
 from colloq.sources.readers import read_ngram_sequencefile, read_text_lines
-from conftest import data_root
+from helpers import data_root
 
 
 def test_sequencefile_round_trip_and_cli(spark, scratch):

@@ -18,7 +18,7 @@ from colloq.plans.incremental import PairCountStore
 from colloq.plans.ingest import ingest_records, read_quarantine, read_typed
 from colloq.plans.stages import write_sorted_collocations
 from colloq.operators import selection as SEL
-from conftest import assert_same_rows, data_root
+from helpers import assert_same_rows, data_root
 
 T1 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2026, 2, 5, tzinfo=dt.timezone.utc)
