@@ -3,41 +3,58 @@
 A size-aware heavy-light join finds the candidates. Small sets enumerate their
 subsets of the size that two linked sets must share; large sets meet in the
 inverted lists of their rarest shingles. The boundary between the two is the
-size at which the estimated work is least. Every candidate is verified on the
-full sets, so the links are exact at any boundary.
+size at which the estimated work is least.
 
-Documents with equal sets count as one node from the start. A list of g near
-copies first links each member to a few others at doubling distances in the
-list; only sets that are still in different components are compared again, which
-keeps a large group from producing all of its pairs.
+Most list entries name a shingle that no other set has. Tasks therefore ask
+first, with a few bytes for each shingle, which of theirs occur elsewhere, and
+only those entries form lists. Members of a list that may be linked, by their
+sizes, places and sketches, join one group; sketches never rule out a link, so no
+link leads out of a group. Within each group all sets are then compared in full,
+in blocks: a set travels once to each block of its group, no pair becomes a row,
+and every link is counted.
+
+Documents with equal sets count as one node from the start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 from hashlib import blake2b
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colloq.llm.components import connected_components
 from colloq.llm.shingles import mix, shingle_sets
-from colloq.llm.tables import join_counted
+from colloq.llm.tables import join_counted, number_rows
 from colloq.session import materialize
 
 LARGEST_SMALL_SET = 14  # subsets are never enumerated for larger sets
-COUNTED_TOGETHER = 4_000_000  # shingles a task holds while it looks for repeats
+COUNTED_TOGETHER = 2_000_000  # shingles a task holds while it looks for repeats
 ORDERING_HINTS = 200_000  # most frequent shingles that are placed last in every set
 HINT_COUNT = 16
 DISTANCES = (1, 2, 4, 8, 16, 32, 64)  # places between the members of a list that are compared first
 SKETCH = 8  # 64-bit words of the parity sketch that bounds a pair's overlap
-
-SET_SCHEMA = "doc_id long, text_key long, node long, n int, prefix array<long>, elements array<long>, sketch array<long>"
+WIDE_SKETCH = 64  # and of the second sketch of sets of WIDE_FROM elements or more
+WIDE_FROM = 800
+BLOCK_ENTRIES = 200_000  # list entries that are looked up together
+RANGE_ENTRIES = 4_000_000  # entries of all blocks that a task compares at a time
+COMPARED_SETS = 256  # sets of one group that a task compares with as many others
+
+ROW = pa.schema([
+    ("doc_id", pa.int64()), ("text_key", pa.int64()), ("node", pa.int64()), ("n", pa.int32()),
+    ("prefix", pa.list_(pa.int64())), ("elements", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())),
+    ("wide", pa.list_(pa.int64())), ("block", pa.int64()), ("entries", pa.int32()), ("nodes", pa.binary()),
+    ("sizes", pa.binary()), ("lengths", pa.binary()), ("shingles", pa.binary())])
+SET_SCHEMA = (
+    "doc_id long, text_key long, node long, n int, prefix array<long>, elements array<long>, sketch array<long>, "
+    "wide array<long>, block long, entries int, nodes binary, sizes binary, lengths binary, shingles binary")
+ENTRY_SCHEMA = "shingle long, previous long, node long, n int, place int"
 
 
 def shared_size(a: int, b: int, percent: int) -> int:
@@ -84,13 +101,19 @@ def _repeats(width: int) -> Callable:
     return rows
 
 
+def _rows(**columns: pa.Array) -> pa.RecordBatch:
+    """Rows of the stored sets; columns that are not given are null."""
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in ROW], schema=ROW)
+
+
 def _describe(last: np.ndarray, width: int, percent: int) -> Callable:
-    """One row per document: its node, set size, prefix, small set and parity sketch.
+    """A row for each document, and a row for each block of list entries.
 
     ``last`` holds frequent shingles, most frequent last; every set puts them
     behind its other shingles. Any order common to all sets gives the same
-    links; this one keeps the lists short. Equal sets of one task give their
-    prefix once.
+    links; this one keeps the lists short. Equal sets of one task are described
+    once.
     """
     order = np.argsort(last)
     known = last[order]
@@ -104,32 +127,117 @@ def _describe(last: np.ndarray, width: int, percent: int) -> Callable:
             return first
         return np.concatenate([first, last[np.sort(order[at[frequent]])][: length - len(first)]])
 
-    def sketch(elements: np.ndarray) -> np.ndarray:
-        odd = np.bincount((elements >> np.uint64(20)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
-        return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+    def sketch(elements: np.ndarray, words: int) -> np.ndarray:
+        odd = np.bincount((elements >> np.uint64(20)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
+        return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+    def block(number: int, held: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        nodes, sizes, firsts = zip(*held)
+        flat = np.concatenate(firsts)
+        packed = {
+            "nodes": np.array(nodes, np.int64), "sizes": np.array(sizes, np.int32),
+            "lengths": np.array([len(f) for f in firsts], np.int32), "shingles": flat}
+        return _rows(block=pa.array([number], pa.int64()), entries=pa.array([len(flat)], pa.int32()),
+                     **{name: pa.array([values.tobytes()], pa.binary()) for name, values in packed.items()})
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        none = np.zeros(0, np.uint64)
+        number = TaskContext.get().partitionId() << 32
+        held, size = [], 0
         for batch in batches:
-            nodes, sizes, firsts, small, parity = [], [], [], [], []
+            nodes, sizes, firsts, small, narrow, wide = [], [], [], [], [], []
             for elements in shingle_sets(batch.column("text").to_pylist(), width):
-                node = _node(elements) if len(elements) else None
-                new = node is not None and node not in seen
+                n = len(elements)
+                node = _node(elements) if n else None
+                new = n > 0 and node not in seen
                 seen.add(node)
                 nodes.append(node)
-                sizes.append(len(elements))
-                firsts.append(prefix(elements) if new else none)
-                small.append(elements if new and len(elements) <= LARGEST_SMALL_SET else none)
-                parity.append(sketch(elements) if new else none)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()),
-                 _lists(firsts), _lists(small), _lists(parity)],
-                ["doc_id", "text_key", "node", "n", "prefix", "elements", "sketch"])
+                sizes.append(n)
+                first = prefix(elements) if new else None
+                few = new and n <= LARGEST_SMALL_SET
+                firsts.append(first.view(np.int64) if few else None)
+                small.append(elements.view(np.int64) if few else None)
+                narrow.append(sketch(elements, SKETCH) if new else None)
+                wide.append(sketch(elements, WIDE_SKETCH) if new and n >= WIDE_FROM else None)
+                if new:
+                    held.append((node, n, first))
+                    size += len(first)
+                    if size >= BLOCK_ENTRIES:
+                        yield block(number, held)
+                        held, size, number = [], 0, number + 1
+            lists = {"prefix": firsts, "elements": small, "sketch": narrow, "wide": wide}
+            yield _rows(doc_id=batch.column("doc_id"), text_key=batch.column("text_key"), node=pa.array(nodes, pa.int64()),
+                        n=pa.array(sizes, pa.int32()), **{k: pa.array(v, pa.list_(pa.int64())) for k, v in lists.items()})
+        if held:
+            yield block(number, held)
 
     return rows
 
 
+def _requests(bits: int) -> Callable:
+    """The distinct shingles of each block, by range: the first ``bits`` bits of a shingle, then 32 more."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, shingles in zip(batch.column("block"), batch.column("shingles")):
+                keys = np.unique(np.frombuffer(shingles.as_py(), np.uint64))
+                ranges, starts = np.unique(keys >> np.uint64(63 - bits) >> np.uint64(1), return_index=True)
+                short = (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+                parts = [short[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(short)])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ranges.astype(np.int64)), pa.array([number.as_py()] * len(parts), pa.int64()),
+                     pa.array(starts.astype(np.int64)), pa.array(parts, pa.binary())], ["range", "block", "start", "keys"])
+
+    return rows
+
+
+def _answers(requests: pa.Table) -> pa.Table:
+    """For each request, which of its shingles occur in another block (a bit each)."""
+    parts = [np.frombuffer(k, np.uint32) for k in requests["keys"].to_pylist()]
+    _, places, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    found = np.split(counts[places] > 1, np.cumsum([len(p) for p in parts])[:-1])
+    return pa.table({"block": requests["block"], "start": requests["start"],
+                     "found": pa.array([np.packbits(f).tobytes() for f in found], pa.binary())})
+
+
+def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List entries whose shingle occurs in another set; a few may occur in none."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            nodes, sizes, lengths, shingles = (
+                np.frombuffer(row[k], t) for k, t in
+                (("nodes", np.int64), ("sizes", np.int32), ("lengths", np.int32), ("shingles", np.int64)))
+            keys, places, counts = np.unique(shingles.view(np.uint64), return_inverse=True, return_counts=True)
+            shared = counts > 1
+            starts = [a["start"] for a in row["answers"]] + [len(keys)]
+            order = np.argsort(starts, kind="stable").tolist()
+            for at, after in zip(order[:-1], order[1:]):
+                size = starts[after] - starts[at]
+                bits = np.unpackbits(np.frombuffer(row["answers"][at]["found"], np.uint8), count=size)
+                shared[starts[at] : starts[after]] |= bits.astype(bool)
+            owner = np.repeat(np.arange(len(nodes)), lengths)
+            place = np.arange(len(shingles)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            previous = np.concatenate([shingles[:1], shingles[:-1]])
+            kept = np.flatnonzero(shared[places])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles[kept]), pa.array(previous[kept], mask=place[kept] == 0), pa.array(nodes[owner[kept]]),
+                 pa.array(sizes[owner[kept]]), pa.array(place[kept].astype(np.int32))],
+                ["shingle", "previous", "node", "n", "place"])
+
+
+def _listed(sets: DataFrame) -> DataFrame:
+    """The entries (shingle, previous, node, n, place) of all lists with more than one set."""
+    blocks = sets.where("block is not null")
+    entries = blocks.agg(F.sum("entries").alias("entries")).first().entries or 0
+    bits = max(0, (entries // RANGE_ENTRIES).bit_length())
+    answers = materialize(
+        blocks.select("block", "shingles").mapInArrow(_requests(bits), "range long, block long, start long, keys binary")
+        .groupBy("range").applyInArrow(_answers, "block long, start long, found binary"))
+    found = answers.groupBy("block").agg(F.collect_list(F.struct("start", "found")).alias("answers"))
+    return (
+        blocks.select("block", "nodes", "sizes", "lengths", "shingles").join(found, "block")
+        .mapInArrow(_shared_entries, ENTRY_SCHEMA))
+
+
 def _subsets(largest: int, percent: int) -> Callable:
     """Keys of the subsets that small sets have to share when they are linked."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,9 +252,9 @@ def _subsets(largest: int, percent: int) -> Callable:
             if keys:
                 own = pa.array(np.concatenate(owners))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), batch.column("node").take(own),
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.nulls(len(own), pa.int64()), batch.column("node").take(own),
                      batch.column("n").take(own), pa.array(np.zeros(len(own), np.int32))],
-                    ["shingle", "node", "n", "place"])
+                    ["shingle", "previous", "node", "n", "place"])
 
     return rows
 
@@ -169,53 +277,171 @@ def choose_boundary(small: DataFrame, percent: int) -> int:
     return min(range(LARGEST_SMALL_SET + 1), key=total)
 
 
-def _may_link(a: str, b: str, percent: int) -> F.Column:
-    """Whether sizes and prefix places allow a link; ``a`` and ``b`` name structs of n and place.
+def _may_link(a: dict, b: dict, percent: int):
+    """Whether sizes and prefix places (columns or arrays n and place) allow a link.
 
     The elements in front of a first common shingle are not shared, so an
     intersection has at most n - place elements and a union at least n plus the
     other's place. Subset keys have place 0.
     """
-    left, right = F.col(a), F.col(b)
-    return ((100 * (left["n"] - left["place"]) >= percent * (left["n"] + right["place"]))
-            & (100 * (right["n"] - right["place"]) >= percent * (right["n"] + left["place"]))
-            & (100 * F.least(left["n"], right["n"]) >= percent * F.greatest(left["n"], right["n"])))
+    return ((100 * (a["n"] - a["place"]) >= percent * (a["n"] + b["place"]))
+            & (100 * (b["n"] - b["place"]) >= percent * (b["n"] + a["place"]))
+            & (100 * a["n"] >= percent * b["n"]) & (100 * b["n"] >= percent * a["n"]))
+
+
+def _neighbours(percent: int) -> Callable:
+    """Pairs (a, b) of sets that lie at one of the DISTANCES in a list and may be linked.
+
+    Rows arrive in order of shingle and size. A list that several tasks share
+    lacks the pairs across their borders; the search between groups finds those.
+    """
+    names = ["shingle", "node", "n", "place"]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {c: np.zeros(0, np.int64) for c in names}
+        for batch in batches:
+            now = {c: batch.column(c).to_numpy().astype(np.int64) for c in names}
+            before = len(held["node"])
+            now = {c: np.concatenate([held[c], now[c]]) for c in names}
+            again = np.zeros(len(now["node"]), bool)  # copies of a set that several tasks described
+            again[1:] = (now["node"][1:] == now["node"][:-1]) & (now["shingle"][1:] == now["shingle"][:-1])
+            before -= again[:before].sum()
+            now = {c: v[~again] for c, v in now.items()}
+            pairs = []
+            for k in DISTANCES:
+                low = max(before, k)
+                a = {c: v[low - k : max(low, len(v)) - k] for c, v in now.items()}
+                b = {c: v[low:] for c, v in now.items()}
+                linked = (a["shingle"] == b["shingle"]) & (a["node"] != b["node"]) & _may_link(a, b, percent)
+                pairs.append(np.sort(np.stack([a["node"][linked], b["node"][linked]]), axis=0))
+            pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
+            held = {c: v[-max(DISTANCES) :] for c, v in now.items()}
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    return rows
 
 
-def _sketches_allow(total: F.Column, percent: int) -> F.Column:
-    """Whether two parity sketches allow a link between sets of ``total`` elements together.
+def _sketches_allow(percent: int) -> F.Column:
+    """Whether two parity sketches allow a link between the sets a and b.
 
     They differ in at most as many bits as there are elements in one set only.
+    Two large sets are held against their wide sketches, too.
     """
-    apart = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH)), F.lit(0))
-    return (100 + percent) * apart <= (100 - percent) * total
+    def apart(name: str) -> F.Column:
+        differing = F.zip_with(f"{name}_a", f"{name}_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        return F.aggregate(differing, F.lit(0), lambda total, x: total + x)
+
+    most = (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return ((100 + percent) * apart("sketch") <= most) & F.coalesce((100 + percent) * apart("wide") <= most, F.lit(True))
+
+
+def _sides(rows: DataFrame, on: list[str]) -> list[DataFrame]:
+    """``rows`` twice, with _a and _b behind the names of all columns but ``on``."""
+    return [rows.select(*on, *[F.col(c).alias(f"{c}_{k}") for c in rows.columns if c not in on]) for k in "ab"]
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs of nodes whose full sets are similar enough."""
+def _candidate_groups(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """(node, component): groups of sets such that no link leads from one to another."""
+    ordered = lists.repartitionByRange("shingle", "n", "node").sortWithinPartitions("shingle", "n", "node")
+    near = ordered.select("shingle", "node", "n", "place").mapInArrow(_neighbours(percent), "a long, b long").distinct()
+    a, b = _sides(sketches, [])
+    near = near.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
+    groups = connected_components(near.where(_sketches_allow(percent)).select("a", "b"))
+
+    grouped = join_counted(lists, groups, "node").withColumn("component", F.coalesce("component", "node"))
+    mixed = (
+        grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low <> high").select("shingle"))
+    open_lists = materialize(grouped.join(mixed, "shingle").distinct().join(sketches.drop("n"), "node"))
+    x, y = _sides(open_lists, ["shingle"])
+    # Two sets with the same previous shingle meet in its list too, so a run they share gives one row.
+    place = [{c: F.col(f"{c}_{k}") for c in ("n", "place")} for k in "ab"]
+    rest = materialize(
+        x.join(y, "shingle").where(
+            F.coalesce(F.col("previous_a") != F.col("previous_b"), F.lit(True))
+            & (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+            & _may_link(*place, percent) & _sketches_allow(percent))
+        .select(F.least("component_a", "component_b").alias("a"), F.greatest("component_a", "component_b").alias("b")).distinct())
+    merged = connected_components(rest).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return join_counted(groups.union(rest.select("a", "a")).union(rest.select("b", "b")).distinct(), merged, "component").select(
+        "node", F.coalesce("whole", "component").alias("component"))
+
+
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Common elements of every two sets."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = counts[column] > 1
+    column, owner = (np.cumsum(counts > 1) - 1)[column[several]], owner[several]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(sets), len(sets)))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        own = slice(*np.searchsorted(column, [low, low + 4096]))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[own], column[own] - low] = 1
+        common += held @ held.T
+    return common
+
+
+def _compare(percent: int) -> Callable:
+    """Compare the sets of groups in full: links of each node, and the lowest node it reaches by them."""
+    def linked(nodes: np.ndarray, copies: np.ndarray, side: np.ndarray, sets: list[np.ndarray]) -> tuple:
+        common = _overlaps(sets)
+        size = np.array([len(s) for s in sets])
+        links = 100 * common >= percent * (size[:, None] + size - common)
+        np.fill_diagonal(links, False)
+        if side[0] != side[-1]:  # two blocks: links within either are counted elsewhere
+            links &= side[:, None] != side
+        low, before = nodes, None
+        while before is None or (low != before).any():
+            before = low
+            low = np.minimum(low, np.where(links, low, np.iinfo(np.int64).max).min(axis=1))
+        return nodes, links @ copies, low
+
+    def rows(members: pa.Table) -> pa.Table:
+        members = members.combine_chunks().sort_by([("component", "ascending"), ("side", "ascending"), ("node", "ascending")])
+        component, side, node, copies = (members[c].to_numpy() for c in ("component", "side", "node", "copies"))
+        first = np.concatenate([[True], (node[1:] != node[:-1]) | (component[1:] != component[:-1])])
+        elements = members["elements"].combine_chunks()
+        flat, ends = elements.values.to_numpy(), elements.offsets.to_numpy()
+        cuts = np.flatnonzero(np.concatenate([[True], component[1:] != component[:-1], [True]]))
+        found = []
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            own = low + np.flatnonzero(first[low:high])
+            found.append(linked(node[own], copies[own], side[own], [flat[ends[k] : ends[k + 1]] for k in own]))
+        nodes, links, lowest = map(np.concatenate, zip(*found))
+        return pa.table({"node": nodes, "links": links.astype(np.int64), "low": lowest})
+
+    return rows
+
+
+def _links(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, links, low) from the full sets of all groups, a row for each block that a node was compared with."""
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s for s in shingle_sets(batch.column(0).to_pylist(), width) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_node(s) for s in found], pa.int64()), _lists(found)], ["node", "elements"])
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    owners = materialize(
-        sets.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-        .select(F.coalesce("doc_id", F.lit(-1)).alias("owner")).distinct())
+    members = materialize(number_rows(
+        join_counted(nodes, groups, "node", "inner").select("component", "node", "size", "copies", "doc_id"), "component", ["size", "node"]))
+    owners = members.select(F.coalesce("doc_id", F.lit(-1)).alias("owner")).distinct()
     texts = join_counted(docs.withColumn("owner", F.coalesce("doc_id", F.lit(-1))), owners, "owner", "left_semi").select("text")
-    full = materialize(texts.mapInArrow(full_sets, "node long, elements array<long>"))
-    common = F.size(F.array_intersect("x", "y"))
-    return materialize(
-        pairs.join(full.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a")
-        .join(full.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
-        .select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("total"))
-        .where(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
-        .select("a", "b").distinct())
-
 
-def _ordered(a: str, b: str) -> list[F.Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    # A large group is compared block by block; small ones share a task.
+    own, blocks = F.floor(F.col("place") / COMPARED_SETS), F.ceil(F.col("n") / COMPARED_SETS)
+    packs = max(1, members.count() // (2 * COMPARED_SETS))
+    apart = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
+        F.col("component").alias("pack"), F.least(own, other).alias("one"), F.greatest(own, other).alias("two")))
+    together = F.array(F.struct(
+        F.pmod(F.col("component"), F.lit(packs)).alias("pack"), F.lit(-1).cast("long").alias("one"), F.lit(-1).cast("long").alias("two")))
+    tasks = materialize(members.select(
+        "node", "component", "copies", own.alias("side"), F.inline(F.when(blocks > 1, apart).otherwise(together))))
+    full = texts.mapInArrow(full_sets, "node long, elements array<long>")
+    return materialize(
+        join_counted(full, tasks, "node", "inner").groupBy("pack", "one", "two")
+        .applyInArrow(lambda members: _compare(percent)(members), "node long, links long, low long"))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -223,9 +449,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
 
     ``docs`` has doc_id and text; other columns are ignored. Returns one row per
     input row: doc_id, n_shingles, component_id (the smallest doc_id reachable by
-    links, its own included) and n_texts (distinct shingle sets in the group).
-    Null texts and texts without words have an empty set and no links. Rows with
-    a null doc_id take part in links but never name a group.
+    links, its own included), n_texts (distinct shingle sets in the group) and
+    n_links (other rows that it is linked with, copies included). Null texts and
+    texts without words have an empty set and no links. Rows with a null doc_id
+    take part in links but never name a group.
     """
     return _grouped_texts(docs, percent, width).drop("text_key")
 
@@ -233,89 +460,39 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
 def _grouped_texts(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """The rows of ``similar_documents`` with ``text_key``, the hash of the row's text."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    texts = docs.select("text")
     hints = (
-        texts.mapInArrow(_repeats(width), "shingle long, found long")
+        docs.select("text").mapInArrow(_repeats(width), "shingle long, found long")
         .groupBy("shingle").agg(F.sum("found").alias("found")).where(F.col("found") >= HINT_COUNT)
         .orderBy(F.desc("found"), "shingle").limit(ORDERING_HINTS).collect())
     last = np.array([r.shingle for r in reversed(hints)], np.int64).view(np.uint64)
-    sets = materialize(docs.mapInArrow(_describe(last, width, percent), SET_SCHEMA))
+    stored = materialize(docs.mapInArrow(_describe(last, width, percent), SET_SCHEMA))
+    sets = stored.where("block is null")
+    nodes = materialize(
+        sets.where("n > 0").groupBy("node").agg(
+            F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n").alias("size")))
 
-    first = sets.where(F.size("prefix") > 0)
-    small = first.where(F.col("n") <= LARGEST_SMALL_SET)
+    small = sets.where(F.size("prefix") > 0)
     boundary = choose_boundary(small, percent)
-    postings = (
-        first.where(100 * F.col("n") > percent * boundary)
-        .select("node", "n", "prefix", F.posexplode("prefix").alias("place", "shingle"))
-        .select("shingle", "node", "n", "place", F.get("prefix", F.col("place") - 1).alias("previous")))
-    subsets = small.where(F.col("n") <= boundary).mapInArrow(
-        _subsets(boundary, percent), "shingle long, node long, n int, place int").withColumn("previous", F.lit(None).cast("long"))
-    by_size = Window.partitionBy("shingle").orderBy("n", "node")
-    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    me = F.struct("node", "n", "place")
-    lists = materialize(
-        postings.union(subsets.select(postings.columns))
-        .withColumns({"me": me, "head": F.first("node").over(whole),
-                      **{f"before{k}": F.lag(me, k).over(by_size) for k in DISTANCES},
-                      "after": F.lead("n").over(by_size), "tail": F.last("node").over(whole),
-                      "front": F.min("place").over(whole)})
-        .where((F.col("head") != F.col("tail"))
-               & (F.col("before1").isNull() | (F.col("before1.node") != F.col("node"))))
-        # Without a member close enough in size, or a place near enough to the front, a row has no partner.
-        .where((100 * F.coalesce("before1.n", F.lit(0)) >= percent * F.col("n"))
-               | (100 * F.col("n") >= percent * F.col("after")))
-        .where(100 * (F.col("n") - F.col("place")) >= percent * (F.col("n") + F.col("front")))
-        .select("shingle", "previous", "me", *[f"before{k}" for k in DISTANCES]))
-
-    sketches = materialize(first.groupBy("node").agg(F.max("sketch").alias("sketch"), F.max("n").alias("n")))
-    near = [lists.where((F.col("me.node") != F.col(f"before{k}.node")) & _may_link("me", f"before{k}", percent))
-            .select(*_ordered("me.node", f"before{k}.node")) for k in DISTANCES]
-    pairs = reduce(DataFrame.union, near).distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(sketches.select(*[F.col(c).alias(f"{c}_{side}") for c in sketches.columns]),
-                           F.col(side) == F.col(f"node_{side}"))
-    close = _sketches_allow(F.col("n_a") + F.col("n_b"), percent)
-    links = _verified(materialize(pairs.where(close).select("a", "b")), docs, sets, width, percent)
-    groups = connected_components(links)
-
-    open_lists = (
-        lists.select("shingle", "previous", "me", F.col("me.node").alias("node"))
-        .join(groups, "node", "left")
-        .withColumn("component", F.coalesce("component", "node")))
-    mixed = (
-        open_lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low <> high").select("shingle"))
-    sides = materialize(open_lists.join(mixed, "shingle").join(sketches.drop("n"), "node"))
-    x, y = (sides.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("previous", "me", "component", "sketch")])
-            for k in ("a", "b"))
-    # Two sets with the same previous shingle meet in its list too, so a run they share gives one row.
-    rest = (
-        x.join(y, "shingle").where(
-            F.coalesce(F.col("previous_a") != F.col("previous_b"), F.lit(True))
-            & (F.col("me_a.node") < F.col("me_b.node")) & (F.col("component_a") != F.col("component_b"))
-            & _may_link("me_a", "me_b", percent)
-            & _sketches_allow(F.col("me_a.n") + F.col("me_b.n"), percent))
-        .select(F.col("me_a.node").alias("a"), F.col("me_b.node").alias("b")).distinct())
-    more = _verified(materialize(rest), docs, sets, width, percent)
-    # Only the components that the new links touch are merged; the links inside them are settled.
-    for side in ("a", "b"):
-        more = more.join(groups.withColumnsRenamed({"node": side, "component": f"component_{side}"}), side, "left")
-    merged = connected_components(more.select(
-        F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b")))
-
-    named = (
-        sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-        .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    named = join_counted(
-        named, merged.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component")
-    named = named.select("node", "doc_id", F.coalesce("whole", "component").alias("component"))
-    named = materialize(named)
-    smallest = named.groupBy("component").agg(
-        F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n_texts"))
-    of_node = named.select("node", "component").join(smallest, "component").drop("component")
-    return sets.select("doc_id", "text_key", "node", F.col("n").cast("long").alias("n_shingles")).join(of_node, "node", "left").select(
+    subsets = small.where(F.col("n") <= boundary).mapInArrow(_subsets(boundary, percent), ENTRY_SCHEMA)
+    lists = materialize(_listed(stored).where(100 * F.col("n") > percent * boundary).union(subsets))
+    listed = materialize(lists.select("node").distinct())
+    sketches = materialize(
+        join_counted(sets.where("sketch is not null").select("node", "n", "sketch", "wide"), listed, "node", "left_semi")
+        .dropDuplicates(["node"]))
+    links = _links(materialize(_candidate_groups(lists, sketches, percent)), nodes, docs, width, percent)
+    groups = connected_components(links.select(F.col("node").alias("a"), F.col("low").alias("b")))
+
+    named = join_counted(nodes, groups, "node").withColumn("component", F.coalesce("component", "node"))
+    named = materialize(join_counted(named, materialize(links.groupBy("node").agg(F.sum("links").alias("links"))), "node"))
+    smallest = materialize(
+        named.groupBy("component").agg(
+            F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n_texts"), F.sum("copies").alias("rows"))
+        .where("rows > 1").drop("rows"))
+    of_node = materialize(join_counted(named, smallest, "component", "inner").select(
+        "node", "component_id", "n_texts", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    return join_counted(sets.select("doc_id", "text_key", "node", F.col("n").cast("long").alias("n_shingles")), of_node, "node").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_texts", F.lit(0)).alias("n_texts"))
+        F.coalesce("n_texts", F.least("n_shingles", F.lit(1))).alias("n_texts"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one_per_group(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:

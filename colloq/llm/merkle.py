@@ -21,11 +21,11 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from colloq.llm.tables import join_counted
+from colloq.llm.tables import join_counted, number_rows
 from colloq.session import materialize
 
 WIDTH = 8  # children of a node
@@ -73,24 +73,6 @@ def _height(nodes: int) -> int:
     return next((h for h in range(LEVELS) if WIDTH**h >= nodes), LEVELS)
 
 
-def number_rows(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """``rows`` with ``place`` (from 0) within their group and ``n``, the group's size.
-
-    A group may hold most rows: rows are dealt by range over the whole key, each
-    task numbers its own, and one count per task and group says how many rows of
-    the group lie in earlier tasks.
-    """
-    dealt = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    dealt = materialize(dealt.withColumn("_task", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()))
-    spans = dealt.groupBy(group, "_task").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    tasks = Window.partitionBy(group).orderBy("_task")
-    offsets = materialize(spans.select(
-        group, "_task", (F.sum("_rows").over(tasks) - F.col("_rows") - F.col("_first")).alias("_shift"),
-        F.sum("_rows").over(Window.partitionBy(group)).alias("n")))
-    return join_counted(dealt, offsets, [group, "_task"]).withColumn(
-        "place", F.col("_row") + F.col("_shift")).drop("_task", "_row", "_shift")
-
-
 def build_log(leaves: DataFrame) -> list[DataFrame]:
     """The log of all trees as stored tables of segments, lowest levels first.
 

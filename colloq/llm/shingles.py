@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-CHUNK_BYTES = 2_000_000  # texts are hashed together up to about this size
+CHUNK_BYTES = 250_000  # texts are hashed together up to about this size
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[32, *range(9, 14)]] = True

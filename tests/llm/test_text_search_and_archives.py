@@ -118,8 +118,8 @@ def test_missing_segment_is_reported():
 
 
 def brute_groups(rows: list[tuple]) -> dict:
-    """Smallest linked doc_id of each document, by comparing sets that share a shingle."""
-    sets, owners = {}, defaultdict(list)
+    """Set size, smallest linked doc_id and links of each document, by comparing sets that share a shingle."""
+    sets, owners, links = {}, defaultdict(list), defaultdict(int)
     for doc, text in rows:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[doc] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
@@ -141,10 +141,14 @@ def brute_groups(rows: list[tuple]) -> dict:
             if n and 100 * n >= 80 * (len(sets[a]) + len(sets[b]) - n):
                 low, high = sorted((root(a), root(b)))
                 label[high] = low
-    return {doc: (len(s), root(doc)) for doc, s in sets.items()}
+                links[a] += 1
+                links[b] += 1
+    return {doc: (len(s), root(doc), links[doc]) for doc, s in sets.items()}
 
 
-def test_near_duplicate_groups(spark, data_dir):
+def test_near_duplicate_groups(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(jaccard, "COMPARED_SETS", 20)  # so that groups are split into blocks
+    monkeypatch.setattr(jaccard, "RANGE_ENTRIES", 2_000)
     rng = random.Random(3)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
     rows = [(r.doc_id, r.text) for r in docs]
@@ -158,7 +162,7 @@ def test_near_duplicate_groups(spark, data_dir):
     rows += [(20_000 + k, t) for k, t in enumerate([None, "", " \n ", None, "one", "One ", "a b c d", "a\tb\nc d"])]
     table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as node", "'x' as shingle")
     found = jaccard.similar_documents(table).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == brute_groups(rows)
     assert len(found) == len(rows)
     assert jaccard.similar_documents(table.limit(0)).count() == 0
 
