@@ -43,7 +43,7 @@ SKETCH = 8  # 64-bit words of the parity sketch that bounds a pair's overlap
 WIDE_SKETCH = 64  # and of the second sketch of sets of WIDE_FROM elements or more
 WIDE_FROM = 800
 BLOCK_ENTRIES = 200_000  # list entries that are looked up together
-RANGE_ENTRIES = 4_000_000  # entries of all blocks that a task compares at a time
+RANGE_ENTRIES = 500_000  # entries of all blocks that a task compares at a time
 COMPARED_SETS = 256  # sets of one group that a task compares with as many others
 
 ROW = pa.schema([
@@ -89,7 +89,7 @@ def _repeats(width: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for elements in shingle_sets(batch.column(0).to_pylist(), width):
+            for elements in shingle_sets((t.as_py() for t in batch.column(0)), width):
                 held.append(elements)
                 size += len(elements)
                 if size >= COUNTED_TOGETHER:
@@ -146,7 +146,7 @@ def _describe(last: np.ndarray, width: int, percent: int) -> Callable:
         held, size = [], 0
         for batch in batches:
             nodes, sizes, firsts, small, narrow, wide = [], [], [], [], [], []
-            for elements in shingle_sets(batch.column("text").to_pylist(), width):
+            for elements in shingle_sets((t.as_py() for t in batch.column("text")), width):
                 n = len(elements)
                 node = _node(elements) if n else None
                 new = n > 0 and node not in seen
@@ -202,7 +202,7 @@ def _answers(requests: pa.Table) -> pa.Table:
 def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List entries whose shingle occurs in another set; a few may occur in none."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch))):
             nodes, sizes, lengths, shingles = (
                 np.frombuffer(row[k], t) for k, t in
                 (("nodes", np.int64), ("sizes", np.int32), ("lengths", np.int32), ("shingles", np.int64)))
@@ -420,7 +420,7 @@ def _links(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, per
     """(node, links, low) from the full sets of all groups, a row for each block that a node was compared with."""
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s for s in shingle_sets(batch.column(0).to_pylist(), width) if len(s)]
+            found = [s for s in shingle_sets((t.as_py() for t in batch.column(0)), width) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_node(s) for s in found], pa.int64()), _lists(found)], ["node", "elements"])
 
