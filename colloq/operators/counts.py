@@ -19,13 +19,15 @@ PAIR = ["w1", "w2"]
 def pair_counts(rows: DataFrame, bucket: str = "decade", with_records: bool = False) -> DataFrame:
     """c12: the sum of ``match_count`` per (bucket, w1, w2). Pairs are ordered.
 
+    Rows without a bucket (a year so early that its decade fits no integer) are left out.
+
     With ``with_records`` the number of input rows per pair is kept as
     ``records`` in the same aggregation.
     """
     sums = [F.sum("match_count").cast("bigint").alias("c12")]
     if with_records:
         sums.append(F.count(F.lit(1)).cast("bigint").alias("records"))
-    return rows.groupBy(bucket, *PAIR).agg(*sums)
+    return rows.where(F.col(bucket).isNotNull()).groupBy(bucket, *PAIR).agg(*sums)
 
 
 def bucket_totals(pairs: DataFrame, bucket: str = "decade") -> DataFrame:

@@ -105,8 +105,8 @@ def global_top_n(df: DataFrame, n: int, order: list[Column], rank_name: str = "r
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def sort_with_positions(kept: DataFrame, bucket: str = "decade") -> DataFrame:
-    """Every kept row with ``position`` 1, 2, ... within its bucket, in rank order.
+def number_in_order(rows: DataFrame, bucket: str, order: list[Column]) -> DataFrame:
+    """``rows`` with ``position`` 1, 2, ... within their bucket, in ``order``.
 
     A bucket may hold most rows, so no window is partitioned by bucket alone:
     rows are range-partitioned over the full sort key (balanced by sampling),
@@ -114,19 +114,19 @@ def sort_with_positions(kept: DataFrame, bucket: str = "decade") -> DataFrame:
     table gives each task the number of rows of the same bucket in earlier
     tasks.
     """
-    score = ranking_score(F.col("npmi"))
-    order = [F.col(bucket).asc(), score.desc(), F.col("w1").asc(), F.col("w2").asc()]
-    ordered = kept.withColumn("_score", score).repartitionByRange(
-        F.col(bucket).asc(), F.col("_score").desc(), F.col("w1").asc(), F.col("w2").asc()
-    ).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_task", F.spark_partition_id()).withColumn(
-        "_id", F.monotonically_increasing_id()
-    )
-    tagged = materialize(tagged)
+    order = [F.col(bucket).asc(), *order]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = materialize(ordered.withColumn("_task", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id()))
     spans = tagged.groupBy(bucket, "_task").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
     earlier = Window.partitionBy(bucket).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     positioned = join_sized(tagged, offsets.select(bucket, "_task", "_first", "_before"), [bucket, "_task"])
-    return positioned.withColumn(
-        "position", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int")
-    ).drop("_score", "_task", "_id", "_first", "_before")
+    return positioned.withColumn("position", F.col("_before") + F.col("_id") - F.col("_first") + 1).drop(
+        "_task", "_id", "_first", "_before")
+
+
+def sort_with_positions(kept: DataFrame, bucket: str = "decade") -> DataFrame:
+    """Every kept row with its gap-free ``position`` within its bucket, in rank order."""
+    scored = kept.withColumn("_score", ranking_score(F.col("npmi")))
+    placed = number_in_order(scored, bucket, [F.col("_score").desc(), F.col("w1").asc(), F.col("w2").asc()])
+    return placed.withColumn("position", F.col("position").cast("int")).drop("_score")

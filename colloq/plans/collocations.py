@@ -44,7 +44,7 @@ def select_top(scored: DataFrame, params: RunParams = RunParams(), bucket: str =
     kept = SEL.filter_collocations(scored, params.thresholds, bucket)
     if extra_keep is not None:
         kept = kept.where(extra_keep)
-    return SEL.top_n_per_bucket(kept, params.top_n, bucket, SEL.rank_order())
+    return SEL.top_n_per_bucket(kept, params.top_n, bucket)
 
 
 def extract_collocations(raw: DataFrame, stop_lines: DataFrame, params: RunParams = RunParams(),

@@ -16,6 +16,7 @@ from colloq.operators import selection as SEL
 from colloq.params import Thresholds
 from colloq.plans import duckdb_sql as Q
 from colloq.plans.corpus import Corpus
+from colloq.session import materialize, scratch_path
 from colloq.sources.writers import write_tsv_per_bucket
 
 K = ["decade", "w1", "w2"]
@@ -108,9 +109,15 @@ def collocation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept pairs with their gap-free position within the decade."""
-    kept = SEL.filter_collocations(Corpus(spark, data_dir).scored, Thresholds()).select(*K, "npmi")
-    return SEL.sort_with_positions(kept).select(*K, "npmi", "position")
+    """Kept pairs with their gap-free position within the decade, also written as one text file per decade."""
+    ordered = materialize(sort_collocations(Corpus(spark, data_dir).scored))
+    write_sorted_collocations(ordered, scratch_path(spark, "sorted"))
+    return ordered
+
+
+def sort_collocations(scored: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """(decade, w1, w2, npmi, position) of the pairs that ``thresholds`` keep."""
+    return SEL.sort_with_positions(SEL.filter_collocations(scored, thresholds).select(*K, "npmi")).select(*K, "npmi", "position")
 
 
 def write_sorted_collocations(sorted_rows: DataFrame, path: str) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from colloq.operators import counts as C
 from colloq.operators import selection as SEL
+from colloq.params import RunParams, Thresholds
+from colloq.plans.collocations import select_top
 from colloq.plans.corpus import Corpus
 from colloq.plans.graph import collocation_components, connected_components
 from helpers import data_root
@@ -126,3 +128,12 @@ def test_long_phrases_and_rings(spark):
     got = check_chains(spark.createDataFrame(rows, "decade int, w1 string, w2 string, npmi double"))
     assert {words for words, _, _ in got.values()} == {21, 3}
     assert (2, "c a b") in got
+
+
+def test_long_top_lists_have_no_window_over_a_decade(spark):
+    scored = Corpus(spark, f"{data_root()}/sf0.001").scored
+    top = select_top(scored, RunParams(min_npmi=0.0, top_n=5_000))
+    assert "Window" not in plan_text(top)
+    assert "WindowGroupLimit" in plan_text(select_top(scored, RunParams(top_n=10)))
+    kept = SEL.filter_collocations(scored, Thresholds(min_npmi=0.0))
+    assert top.count() == sum(min(r["count"], 5_000) for r in kept.groupBy("decade").count().collect())

@@ -3,11 +3,16 @@ command line, compared with the same rows run as DataFrames."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from colloq.__main__ import main
 from colloq.operators import text as T
-from colloq.plans.collocations import extract_collocations
+from colloq.params import RunParams, Thresholds
+from colloq.plans.collocations import extract_collocations, select_top
+from colloq.plans.corpus import Corpus
+from colloq.plans.stages import sort_collocations
 from colloq.sources.readers import read_ngram_sequencefile, read_text_lines
 from helpers import data_root
 
@@ -54,3 +59,25 @@ def test_stop_words_from_a_text_file(spark, scratch):
     with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write("\ufeffthe\r\n of \r\n\r\nThe\r\nthe\n")
     assert sorted(r.word for r in read_stop_words(spark, path).collect()) == ["The", "of", "the"]
+
+
+def test_stored_scores_select_and_sort(spark, scratch):
+    folder = f"{data_root()}/sf0.001"
+    inputs = [f"{folder}/ngram_lines.parquet", f"{folder}/stop_lines.parquet"]
+    main(["score", *inputs, f"{scratch}/scores", "--stops-format", "parquet"])
+    main(["select", f"{scratch}/scores", f"{scratch}/top", "0.8", "--top-n", "3"])
+    corpus = Corpus(spark, folder)
+    expected = select_top(corpus.scored, RunParams(min_npmi=0.8, top_n=3)).collect()
+    lines = [tuple(r.value.split("\t")[:3]) for r in spark.read.text(f"{scratch}/top").collect()]
+    assert sorted(lines) == sorted((str(r.decade), r.w1, r.w2) for r in expected)
+
+    main(["sort", f"{scratch}/scores", f"{scratch}/sorted", "0.7"])
+    kept = sort_collocations(corpus.scored, Thresholds(min_npmi=0.7)).orderBy("decade", "position").collect()
+    written = {}
+    for part in sorted(os.listdir(f"{scratch}/sorted")):
+        if "=" in part:
+            files = [f for f in os.listdir(f"{scratch}/sorted/{part}") if f.endswith(".txt")]
+            assert len(files) == 1
+            with open(f"{scratch}/sorted/{part}/{files[0]}", encoding="utf-8", newline="") as fh:
+                written[int(part.split("=")[1])] = [tuple(line.split("\t")[:3]) for line in fh.read().split("\n")[:-1]]
+    assert written == {d: [(str(r.decade), r.w1, r.w2) for r in kept if r.decade == d] for d in {r.decade for r in kept}}
