@@ -41,11 +41,12 @@ def _letters() -> np.ndarray:
 
 
 def _letter_codes(text: str) -> np.ndarray:
-    """Letters of a text between spaces. Letters beyond 16 bits share codes."""
+    """Letters of a text between spaces. Letters beyond 16 bits share codes, but never that of the space."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = _letters()[points & 0xFFFF]
     for k in np.flatnonzero(points > 0xFFFF):
-        codes[k] = points[k] & 0xFFFF if chr(points[k]).isalpha() else 32
+        code = points[k] & 0xFFFF
+        codes[k] = (33 if code == 32 else code) if chr(points[k]).isalpha() else 32
     return codes
 
 

@@ -106,7 +106,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     five-word windows. Other documents are kept when their score, the mean log
     ratio of their n-grams, reaches ``least_score``. Rows are neither joined nor
     shuffled for this, so repeated rows and null ids are judged like all others.
+    Columns of ``docs`` that have one of the added names are replaced.
     """
+    docs = docs.drop(*STATISTICS, "base_failed", "score", "kept")
     ratios = F.from_json(F.lit(json.dumps(target_log_ratios(docs, trusted))), "array<double>")
     rows = with_text_statistics(docs)
     ratio = lambda gram: ratios[_bucket(gram)]
@@ -119,6 +121,12 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= least_score))
 
 
+def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns, whatever these are called."""
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    return judge_quality(whole, trusted).where("kept").select("_row.*")
+
+
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of the documents that reviewers labelled as good."""
     return spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")

@@ -31,6 +31,24 @@ KINDS = BASE_KINDS | MORE_KINDS
 COPIED_OWNERS = 3  # a value with so many distinct owners counts as a copied example
 COPIED_TEXTS = 10  # and so does one in so many distinct texts, even of a single owner
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:long>"
+CUT = "struct<start:int,end:int>"
+TOGETHER = 200  # items that are added to one array before the next is begun, as adding copies the array
+
+
+def _added(lists: Column, item: Column) -> dict[str, Column]:
+    """``lists`` (fields done, a list of lists, and last) with one more item."""
+    full = F.size(lists["last"]) >= TOGETHER
+    return {
+        "done": F.when(full, F.array_append(lists["done"], lists["last"])).otherwise(lists["done"]),
+        "last": F.when(full, F.array(item)).otherwise(F.array_append(lists["last"], item))}
+
+
+def _empty(kind: str) -> list[Column]:
+    return [F.array().cast(f"array<array<{kind}>>").alias("done"), F.array().cast(f"array<{kind}>").alias("last")]
+
+
+def _all(lists: Column) -> Column:
+    return F.flatten(F.array_append(lists["done"], lists["last"]))
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -46,12 +64,13 @@ def _spans(text: Column, kind: str) -> Column:
         span = F.struct(
             start.alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"), end.alias("end"),
             F.lit(kind).alias("kind"), F.xxhash64(F.rtrim(part["value"], F.lit("."))).alias("value"))
-        found = F.when(F.length(part["value"]) >= least, F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), found.alias("spans"))
+        found = F.length(part["value"]) >= least
+        return F.struct(end.alias("at"), *[
+            F.when(found, lists).otherwise(state[name]).alias(name) for name, lists in _added(state, span).items()])
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), *_empty(SPAN))
     none = F.array().cast(f"array<{SPAN}>")
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda s: s["spans"])).otherwise(none)
+    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, _all)).otherwise(none)
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -102,18 +121,20 @@ def redact_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     Overlapping spans are replaced as one. Copied examples and all other text
     stay as they are, and so do n_chars and the remaining columns.
     """
-    def merge(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        wider = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        return F.when((F.size(done) > 0) & (span["start"] < F.get(done, F.size(done) - 1)["end"]),
-                      F.array_append(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), wider)).otherwise(
-            F.array_append(done, F.struct(span["start"].alias("start"), span["end"].alias("end"))))
-
-    none = F.array().cast("array<struct<start:int,end:int>>")
+    def merge(state: Column, span: Column) -> Column:
+        """Widen the open cut, or close it and open the next."""
+        cut = state["cut"]
+        apart = cut.isNotNull() & (span["start"] >= cut["end"])
+        end = F.when(apart, span["end"]).otherwise(F.greatest(cut["end"], span["end"]))
+        start = F.when(apart, span["start"]).otherwise(F.coalesce(cut["start"], span["start"]))
+        return F.struct(F.struct(start.alias("start"), end.alias("end")).alias("cut"), *[
+            F.when(apart, lists).otherwise(state[name]).alias(name) for name, lists in _added(state, cut).items()])
+
+    none = F.struct(F.lit(None).cast(CUT).alias("cut"), *_empty(CUT))
     live = materialize(
         judge_secrets(docs, owner).where(F.size("live") > 0)
         .select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_key").alias("_text_key"),
-                F.aggregate("live", none, merge).alias("_cuts")).distinct())
+                F.aggregate("live", none, merge, lambda s: F.array_append(_all(s), s["cut"])).alias("_cuts")).distinct())
     text, cuts = F.col("text"), F.col("_cuts")
     before = F.transform(cuts, lambda cut, k: F.substring(
         text, F.coalesce(F.get(cuts, k - 1)["end"], F.lit(0)) + 1,

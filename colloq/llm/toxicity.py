@@ -10,8 +10,10 @@ The score is a logistic function of the summed weights and of their density.
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -90,7 +92,9 @@ class Lexicon:
                 excused.append((end - length - 1, end))
             else:
                 hits[end - length] = max(weight, hits.get(end - length, 0.0))
-        total = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in excused))
+        excused.sort()
+        starts, ends = [a for a, _ in excused], list(accumulate((b for _, b in excused), max, initial=0))
+        total = sum(w for at, w in hits.items() if ends[bisect_right(starts, at)] <= at)
         return float(np.log1p(total)), float(np.log1p(100 * total / len(words)))
 
     def score(self, text: str | None) -> float:

@@ -20,7 +20,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 class UrlRule(NamedTuple):
-    """A pattern over host and path joined, with tokens that every match contains whole."""
+    """A pattern over host and path joined, with tokens that every match contains whole.
+
+    A rule without such tokens is tried on every URL.
+    """
 
     name: str
     verdict: str
@@ -60,22 +63,27 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], otherwise: str = "allow")
     without one, the longest fitting general pattern is given as ``pattern``;
     without either the verdict is ``otherwise``. Ties go to the later name in
     the alphabet. A null url, or one without ``://``, has an empty host and path
-    and fits no rule. Every row keeps its columns and is returned once.
+    and fits no rule. Every row is returned once, with its other columns; columns of
+    the names that are added here are replaced.
     """
     spark = pages.sparkSession
+    pages = pages.drop("host", "path", "rule", "pattern", "verdict")
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     rows = pages.withColumns({
         "host": F.translate(F.coalesce(F.regexp_extract("url", parts, 1), F.lit("")), UPPER, LOWER),
         "path": F.coalesce(F.regexp_extract("url", parts, 2), F.lit(""))})
-    table = spark.createDataFrame(rules, "name string, verdict string, pattern string, tokens array<string>, exact boolean")
+    table = spark.createDataFrame(
+        [(k, *rule._replace(tokens=rule.tokens or ("",))) for k, rule in enumerate(rules)],
+        "id int, name string, verdict string, pattern string, tokens array<string>, exact boolean")
+    every = F.array().cast("array<string>") if all(rule.tokens for rule in rules) else F.array(F.lit(""))
     sites = rows.where("host <> '' or path <> ''").select("host", "path").distinct()
-    seen = sites.select("host", "path", F.explode(_tokens(F.col("host"), F.col("path"))).alias("token"))
-    wanted = table.select("name", F.explode("tokens").alias("token"))
+    seen = sites.select("host", "path", F.explode(F.concat(_tokens(F.col("host"), F.col("path")), every)).alias("token"))
+    wanted = table.select("id", F.explode("tokens").alias("token"))
     uses = seen.select("token").join(F.broadcast(wanted.select("token").distinct()), "token").groupBy("token").count()
     rarest = (
-        wanted.join(uses, "token", "left").groupBy("name")
+        wanted.join(uses, "token", "left").groupBy("id")
         .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token"))["token"].alias("token")))
-    index = materialize(table.drop("tokens").join(rarest, "name"))
+    index = materialize(table.drop("tokens").join(rarest, "id"))
     fitting = (
         join_counted(seen, index, "token", "inner")
         .where(F.rlike(F.concat("host", "path"), F.col("pattern")))
