@@ -16,7 +16,7 @@ from colloq.session import materialize
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judge_quality(docs, quality.trusted_documents(spark, folder)).where("kept").select(docs.columns)
+    return quality.keep_good(docs, quality.trusted_documents(spark, folder))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
