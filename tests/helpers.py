@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -29,7 +30,9 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
         s = df[c]
-        if isinstance(s.dtype, pd.DatetimeTZDtype):
+        if s.map(type).eq(datetime.date).any():
+            df[c] = pd.to_datetime(s).astype("datetime64[us]")
+        elif isinstance(s.dtype, pd.DatetimeTZDtype):
             df[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif str(s.dtype).startswith("datetime64"):
             df[c] = s.astype("datetime64[us]")

@@ -159,3 +159,26 @@ def test_planted_turning_points(spark):
     assert [(r.first_year, r.last_year, r.occurrences) for r in found if r.w1 == "a"] == [
         (1900, 1919, 100), (1920, 1944, 2_500), (1945, 1959, 75)]
     assert sum(r.occurrences for r in found if r.w1 == "c") == 4
+
+
+def test_joined_phrases_take_the_strongest_places_first(spark):
+    from colloq.plans.usage import join_phrases
+
+    rng = random.Random(6)
+    scores = {(a, b): rng.choice([0.5, 0.6, 0.7, 0.8]) for a in "abcdef" for b in "abcdef" if rng.random() < 0.7}
+    texts = [" ".join(rng.choice("abcdef_") for _ in range(rng.randint(0, 40))) for _ in range(200)] + ["", "  ", " a\t b", "a b " * 3_000]
+
+    def joined(text):
+        words, used, cuts = text.split(), set(), set()
+        places = [(-scores[pair], k) for k, pair in enumerate(zip(words, words[1:])) if pair in scores]
+        for _, k in sorted(places):
+            if not {k, k + 1} & used:
+                used |= {k, k + 1}
+                cuts.add(k)
+        ends = ["_" if k in cuts else " " for k in range(len(words) - 1)] + [""]
+        return "".join(w + e for w, e in zip(words, ends)), len(cuts)
+
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id long, value string")
+    pairs = spark.createDataFrame([(*pair, score) for pair, score in scores.items()], "w1 string, w2 string, npmi double")
+    found = {r.line_id: (r.text, r.phrases) for r in join_phrases(lines, pairs).collect()}
+    assert found == {k: joined(text) for k, text in enumerate(texts)}
