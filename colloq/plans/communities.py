@@ -76,23 +76,25 @@ def _merge(near: DataFrame, ends: DataFrame, members: DataFrame, group: str) ->
 def _settle(near: DataFrame, ends: DataFrame, members: DataFrame, group: str) -> DataFrame:
     """``members`` after words moved to the community that suits them best.
 
-    Half of the words choose at a time; a group keeps the moves only if they
+    Half of the words choose at a time; a group keeps its moves only if they
     raised its modularity. A community may fall apart, so its parts are returned.
     """
-    own = near.groupBy(group, "word").agg(F.count(F.lit(1)).alias("d"))
-    ways = degrees = None
+    own = materialize(near.groupBy(group, "word").agg(F.count(F.lit(1)).alias("d")))
 
-    def measured(members: DataFrame) -> DataFrame:
-        nonlocal ways, degrees
-        ways = materialize(_links(near, members, group))
-        degrees = materialize(_degrees(near, members, group))
+    def quality(ways: DataFrame, degrees: DataFrame) -> DataFrame:
         inside = ways.where("c = other").groupBy(group).agg(F.sum("links").alias("inside"))
         spread = degrees.groupBy(group).agg(F.sum(F.col("degree") * F.col("degree")).alias("spread"))
-        return materialize(spread.join(inside, group, "left").join(ends, group).select(
-            group, F.expr("ends * coalesce(inside, 0) - spread").alias("quality")))
+        return spread.join(inside, group, "left").join(ends, group).select(
+            group, F.expr("ends * coalesce(inside, 0) - spread").alias("quality"))
 
-    quality = measured(members)
-    for turn in range(MOVES):
+    old = members
+    for turn in range(MOVES + 1):
+        ways = materialize(_links(near, members, group))
+        degrees = materialize(_degrees(near, members, group))
+        if turn == 0:
+            before = quality(ways, degrees).withColumnRenamed("quality", "before")
+        if turn == MOVES:
+            break
         worth = F.expr("ends * links - d * (degree - if(c = other, d, 0))")
         offers = (
             join_sized(ways.join(own, [group, "word"]).join(degrees.withColumnRenamed("c", "other"), [group, "other"]), ends, group)
@@ -101,16 +103,13 @@ def _settle(near: DataFrame, ends: DataFrame, members: DataFrame, group: str) ->
                 F.max(F.when(F.col("c") == F.col("other"), worth)).alias("stay"),
                 F.max(F.when(F.col("c") != F.col("other"), F.struct(worth.alias("worth"), F.col("other").alias("into")))).alias("best"))
             .join(degrees, [group, "c"]).where("best.worth > coalesce(stay, -d * (degree - d))").select(group, "word", "best.into"))
-        tried = materialize(members.join(offers, [group, "word"], "left").select(group, "word", "c", F.coalesce("into", "c").alias("new")))
-        before = quality.withColumnRenamed("quality", "before")
-        quality = measured(tried.select(group, "word", F.col("new").alias("c")))
-        better = quality.join(before, group).select(group, (F.col("quality") > F.col("before")).alias("better"))
-        members = materialize(join_sized(tried, better, group, "left").select(group, "word", F.expr("if(better, new, c)").alias("c")))
-        quality = measured(members)
-    joined = ways.where("c = other").select(group, "word", "c")
-    inner = (near.join(joined, [group, "word"])
-             .join(joined.select(group, F.col("word").alias("neighbor"), F.col("c").alias("other")), [group, "neighbor"])
-             .where("c = other").select(group, F.col("word").alias("src"), F.col("neighbor").alias("dst")))
+        members = materialize(members.join(offers, [group, "word"], "left").select(group, "word", F.coalesce("into", "c").alias("c")))
+    better = quality(ways, degrees).join(before, group).where("quality > before").select(group, F.lit(True).alias("better"))
+    members = materialize(join_sized(old.join(members.withColumnRenamed("c", "new"), [group, "word"]), better, group, "left")
+                          .select(group, "word", F.expr("if(better, new, c)").alias("c")))
+    there = members.select(group, F.col("word").alias("neighbor"), F.col("c").alias("other"))
+    inner = (near.join(members, [group, "word"]).join(there, [group, "neighbor"]).where("c = other")
+             .select(group, F.col("word").alias("src"), F.col("neighbor").alias("dst")))
     parts = connected_components(inner, group).withColumnRenamed("node", "word")
     return materialize(members.join(parts, [group, "word"], "left").select(group, "word", F.coalesce("component", "word").alias("c")))
 
