@@ -134,6 +134,23 @@ def test_refresh_touches_only_changed_decades(spark, scratch):
     assert merged_again.count() == 0
 
 
+def test_refresh_reads_only_the_touched_decades(spark, scratch):
+    stops = R.load_stop_words(spark.createDataFrame([], "line_no int, line string"))
+    store = PairCountStore(spark, f"{scratch}/store")
+    for part in deliveries(spark).values():
+        store.merge(part, stops)
+    one = store.pair_counts([1990])
+    assert {(r.decade, r.w1, r.w2, r.c12) for r in one.collect()} == {(1990, "u", "v", 1)}
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [decade" in plan.replace("isnotnull(decade", "decade")
+    for folder in glob.glob(f"{scratch}/store/contributions/batch=*/decade=1980/*.parquet"):
+        with open(folder, "wb") as broken:  # the other decade's files cannot be read any more
+            broken.write(b"unreadable")
+    store.refresh_top(spark.createDataFrame([(1990,)], "decade int"), RunParams(min_npmi=-1.0))
+    assert {r.decade for r in store.top().collect()} <= {1990}
+    assert store.pair_counts([]).count() == 0
+
+
 def test_ingest_routes_each_row_once(spark, scratch):
     raw = sample_raw(spark)
     ingest_records(raw, f"{scratch}/ingest")
