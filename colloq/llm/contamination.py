@@ -9,10 +9,12 @@ item are candidates, and the edit distance decides.
 Windows start at every word and are short beside the item, so that each alignment
 has many of them and edits cannot spoil all. Items of few words use runs of
 three words read whole: with a fifth of the words edited, one such run is left.
+Items of fewer than seven words are found where they stand word for word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,27 +26,37 @@ from colloq.llm.shingles import mix, word_hashes
 from colloq.llm.tables import join_counted
 from colloq.session import materialize
 
-RUN, WALK = SIZES = 3, 8  # words of a window: read whole, and walked
+RUN, WALK = 3, 8  # words of a window: read whole, and walked
+SIZES = 1, 2, RUN, WALK  # items of one or two words are a window of their own
 LEAST_WALKED = 16  # words of the shortest item that is searched by walks
 TABLES = 16
 SAMPLED = 5  # places of the walk in a key
-LEAST_WORDS = 7  # shorter items cannot be told from chance
+LEAST_EDITED = 7  # words of the shortest item that is found with edits
 ITEMS_TOGETHER = 20_000
 SEARCHED_TOGETHER = 2_000_000
 COMPARED_TOGETHER = 2_000_000
 
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese kana and Chinese characters.
+_UNSPACED = re.compile(
+    "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 _BREAKS = np.ones(256, bool)
 _BREAKS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = False
 _RANDOM = np.random.default_rng(7)
 _STEPS = _RANDOM.integers(1, 2**63, max(SIZES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = {  # the last place is always read, as it lies furthest into the window
-    RUN: [np.arange(RUN)],
+    **{size: [np.arange(size)] for size in SIZES if size != WALK},
     WALK: [np.append(np.sort(_RANDOM.choice(WALK - 1, SAMPLED - 1, replace=False)), WALK - 1) for _ in range(TABLES)]}
 
 
 def text_words(text: str | None) -> np.ndarray:
-    """Hashes of a text's words: runs of letters and digits, in lower case."""
-    return word_hashes((text or "").lower().encode("utf-8", "replace"), _BREAKS)[0]
+    """Hashes of a text's words: runs of letters and digits, in lower case.
+
+    In scripts without spaces each character is a word.
+    """
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    return word_hashes(text.encode("utf-8", "replace"), _BREAKS)[0]
 
 
 def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -53,7 +65,7 @@ def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np
     for step in range(size):
         word = words[at]
         seen.append(word)
-        at += 1 if size == RUN else ((word * _STEPS[step]) >> np.uint64(63)).astype(np.int64)
+        at += 1 if size != WALK else ((word * _STEPS[step]) >> np.uint64(63)).astype(np.int64)
     for table, places in enumerate(_PLACES[size]):
         key = np.full(len(starts), table * len(SIZES) + SIZES.index(size), np.uint64)
         for place in places:
@@ -74,14 +86,15 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 class ItemIndex:
     """Sorted window keys of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], percent: int) -> None:
-        self.items = [(item, words, len(words) * (100 - percent) // 100) for item, words in items if len(words) >= LEAST_WORDS]
+    def __init__(self, items: list[tuple[int, np.ndarray]], percent: int, least_words: int = 1) -> None:
+        self.items = [(item, words, len(words) * (100 - percent) // 100 if len(words) >= LEAST_EDITED else 0)
+                      for item, words in items if len(words) >= max(1, least_words)]
         keys, owners, offsets = [], [], []
         self.sizes = set()
         for k, (_, words, _) in enumerate(self.items):
-            size = WALK if len(words) >= LEAST_WALKED else RUN
+            size = WALK if len(words) >= LEAST_WALKED else min(RUN, len(words))
             self.sizes.add(size)
-            starts = np.arange(len(words) - size + 1)
+            starts = np.arange(len(words) - size + 1 if len(words) >= LEAST_EDITED else 1)
             for table in window_keys(words, starts, size):
                 keys.append(table)
                 owners.append(np.full(len(starts), k))
@@ -154,14 +167,15 @@ class ItemIndex:
             yield text, item, int(first), edits
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80, least_words: int = 1) -> DataFrame:
     """(doc_id, item_id, first_word, edits): benchmark items found in documents.
 
     An item matches where at most 100 - ``percent`` of its words have to be
     inserted, deleted or changed; case and punctuation are ignored. One row per
-    text and item, for its best place. ``benchmark`` has item_id and text; items
-    of fewer than LEAST_WORDS words and null texts match nothing. Items are
-    searched in blocks of a fixed size against all documents.
+    text and item, for its best place. ``benchmark`` has item_id and text. Items
+    of fewer than LEAST_EDITED words have to stand in a document word for word;
+    those of fewer than ``least_words`` words, or of none, match nothing. Items
+    are searched in blocks of a fixed size against all documents.
     """
     spark = docs.sparkSession
     items = benchmark.where("text is not null").select("item_id", "text")
@@ -170,7 +184,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(ItemIndex([(r.item_id, text_words(r.text)) for r in part], percent))
+        index = spark.sparkContext.broadcast(ItemIndex([(r.item_id, text_words(r.text)) for r in part], percent, least_words))
 
         def rows(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -192,9 +206,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents in which a benchmark item is found."""
-    found = find_benchmark_passages(docs, benchmark, percent).select("doc_id").where("doc_id is not null")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 80, least_words: int = LEAST_EDITED) -> DataFrame:
+    """``docs`` without the documents in which a benchmark item is found.
+
+    Items of fewer than ``least_words`` words, such as a one-word answer, stand
+    in many documents by chance and remove none.
+    """
+    found = find_benchmark_passages(docs, benchmark, percent, least_words).select("doc_id").where("doc_id is not null")
     return join_counted(docs, materialize(found.distinct()), "doc_id", "left_anti")
 
 

@@ -62,7 +62,7 @@ def test_benchmark_passages_with_edits(spark):
 def test_passages_with_a_fifth_of_their_words_edited():
     rng = random.Random(8)
     word = lambda: rng.getrandbits(63)
-    for length in range(contamination.LEAST_WORDS, 71):
+    for length in range(contamination.LEAST_EDITED, 71):
         items = [(k, [word() for _ in range(length)]) for k in range(60)]
         texts = []
         for _, words in items:
@@ -76,6 +76,41 @@ def test_passages_with_a_fifth_of_their_words_edited():
         assert len(close) == 60 and found <= close and len(found) >= 59, length
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    long_item = "\u6211\u4eec\u660e\u5929\u65e9\u4e0a\u4e03\u70b9\u4ece\u706b\u8f66\u7ad9\u51fa\u53d1\u53bb\u5317\u4eac"
+    items = [(1, "Zanzibar"), (2, "dark blue"), (3, "it is not"), (4, "the capital city of France?"), (5, long_item), (6, "\u5317\u4eac"), (7, "!?")]
+    texts = [
+        "Where? ZANZIBAR. It is; not dark blue", "zanzibars dark-blue it isn't", "see the capital city, of France", "the capital city of Spain",
+        "\u4ed6\u8bf4" + long_item[:9] + "\u5c0f" + long_item[10:] + "\u4e86", "dark", "blue dark", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in contamination.find_benchmark_passages(docs, bench).collect()}
+    assert found == {(0, 1, 0), (0, 2, 0), (0, 3, 0), (1, 2, 0), (2, 4, 0), (4, 5, 1), (4, 6, 0)}
+    assert {r.doc_id for r in contamination.drop_contaminated(docs, bench).collect()} == set(range(9)) - {4}
+
+
+def test_passage_search_equals_a_plain_search():
+    rng = random.Random(11)
+    words = [rng.getrandbits(63) for _ in range(30)]  # few words, so that short items occur by chance
+    texts = [np.array(rng.choices(words, k=rng.randrange(80)), np.uint64) for _ in range(60)]
+    items = []
+    for k in range(60):  # passages of the texts themselves and chance sequences
+        text, length = rng.choice(texts), rng.randint(1, 30)
+        first = rng.randrange(max(1, len(text) - length))
+        items.append((k, text[first : first + length] if k % 2 else np.array(rng.choices(words, k=length), np.uint64)))
+    items = [(k, item) for k, item in items if len(item)]
+    found = {(text, item): edits for text, item, _, edits in contamination.ItemIndex(items, 80).search(texts)}
+    plain = {}
+    for k, item in items:
+        most = len(item) // 5 if len(item) >= contamination.LEAST_EDITED else 0
+        for t, text in enumerate(texts):
+            edits = contamination.edit_distance(item, text)[0]
+            if edits <= most:
+                plain[t, k] = edits
+    assert set(found) <= set(plain) and all(found[pair] == 0 for pair, edits in plain.items() if edits == 0)
+    assert len(found) >= 0.95 * len(plain) > 50
+
+
 def test_texts_that_begin_or_end_inside_an_item():
     item = np.arange(1, 41, dtype=np.uint64) * np.uint64(2**40 + 7)
     other = np.arange(1, 60, dtype=np.uint64) * np.uint64(2**41 + 9)
