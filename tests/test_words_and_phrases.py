@@ -63,6 +63,16 @@ def test_spelling_variants(spark):
     assert found == expected and len(found) > 20
 
 
+def test_only_words_with_a_like_word_are_taken_apart(spark):
+    rng = random.Random(3)
+    junk = ["".join(rng.choice("il1|!.-") for _ in range(rng.randrange(200, 900))) for _ in range(60)]  # made up, like scanning errors
+    counts = {w: rng.choice([1, 500]) for w in junk} | {junk[0]: 1, junk[0][:100] + "x" + junk[0][100:]: 700}
+    table = spark.createDataFrame([(k, "", w, n, True) for k, (w, n) in enumerate(counts.items())],
+                                  "id long, beside string, word string, occurrences long, asked boolean")
+    assert {r.id for r in words._spans(table, 100).collect()} == {0, len(junk)}
+    assert [(r.word, r.likely_occurrences) for r in words.likely_forms(table.drop("id", "asked")).collect()] == [(junk[0], 700)]
+
+
 def test_misprinted_pairs(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("ab") for _ in range(rng.randrange(1, 4)))
