@@ -15,33 +15,33 @@ def connected_components(edges: DataFrame, group: str = "decade") -> DataFrame:
     """(group, node, component) where ``component`` is the smallest node of the
     node's connected component within its group.
 
-    Iterative minimum-label propagation with pointer jumping: each round a
-    node takes the smallest label among itself and its neighbors, then the
-    label of its label. Every round is a join and a partially aggregated
-    minimum; labels are checkpointed each round so lineage stays short, and
-    the loop ends when a round changes no label.
+    Each node points to its smallest neighbor, or to itself if it is smaller
+    than all of them. Pointers are followed to their ends, nodes with the same
+    end become one, and only links between different ends go on to the next
+    round. So all links are joined once, and later rounds work on what is left.
     """
-    both = edges.select(group, F.col("src"), F.col("dst")).unionByName(
-        edges.select(group, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    both = materialize(both)
-    labels = materialize(both.select(group, F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    while True:
-        offers = both.join(labels.withColumnRenamed("node", "src"), [group, "src"]).groupBy(
-            group, F.col("dst").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        taken = labels.join(offers, [group, "node"], "left").select(
-            group, "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
-        )
-        parents = taken.select(group, F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = taken.join(parents, [group, "label"], "left").select(
-            group, "node", F.least("label", F.coalesce("parent_label", "label")).alias("label"), "old"
-        )
-        jumped = materialize(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.drop("old")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    rounds: list[DataFrame] = []
+    links = materialize(edges.select(group, "src", "dst"))
+    while not rounds or not links.isEmpty():
+        both = F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("src", "dst"), ("dst", "src"))])
+        ends = materialize(links.select(group, F.inline(both)).groupBy(group, "node").agg(F.min("other").alias("end"))
+                           .select(group, "node", F.least("node", "end").alias("end")))
+        while True:
+            further = ends.select(group, F.col("node").alias("end"), F.col("end").alias("next"))
+            followed = materialize(ends.join(further, [group, "end"]).select(group, "node", F.col("next").alias("end"), F.expr("next <> end").alias("moved")))
+            ends = followed.drop("moved")
+            if followed.where("moved").isEmpty():
+                break
+        rounds.append(ends)
+        for side in ("src", "dst"):  # few links are left for the second side
+            links = links.join(ends.withColumnRenamed("node", side), [group, side]).drop(side).withColumnRenamed("end", side).distinct()
+        links = materialize(links.where("src <> dst").select(group, "src", "dst"))
+
+    found = rounds.pop()
+    while rounds:
+        later = found.select(group, F.col("node").alias("end"), F.col("end").alias("last"))
+        found = materialize(rounds.pop().join(later, [group, "end"], "left").select(group, "node", F.coalesce("last", "end").alias("end")))
+    return found.withColumnRenamed("end", "component")
 
 
 def collocation_components(spark: SparkSession, data_dir: str) -> DataFrame:

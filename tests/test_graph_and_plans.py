@@ -6,6 +6,7 @@ from __future__ import annotations
 from colloq.operators import counts as C
 from colloq.operators import selection as SEL
 from colloq.params import RunParams, Thresholds
+from colloq.plans import graph
 from colloq.plans.collocations import select_top
 from colloq.plans.corpus import Corpus
 from colloq.plans.graph import collocation_components, connected_components
@@ -137,3 +138,18 @@ def test_long_top_lists_have_no_window_over_a_decade(spark):
     assert "WindowGroupLimit" in plan_text(select_top(scored, RunParams(top_n=10)))
     kept = SEL.filter_collocations(scored, Thresholds(min_npmi=0.0))
     assert top.count() == sum(min(r["count"], 5_000) for r in kept.groupBy("decade").count().collect())
+
+
+def test_later_rounds_store_few_links(spark, monkeypatch):
+    stored = []
+
+    def counted(rows, store=graph.materialize):
+        rows = store(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    links = [(1, f"w{a:02d}", f"w{b:02d}") for a in range(60) for b in range(a)]
+    found = graph.connected_components(spark.createDataFrame(links, "decade int, src string, dst string")).collect()
+    assert {(r.node, r.component) for r in found} == {(f"w{a:02d}", "w00") for a in range(60)}
+    assert sum(stored) < 1.5 * len(links)
