@@ -192,3 +192,9 @@ def test_joined_phrases_take_the_strongest_places_first(spark):
     pairs = spark.createDataFrame([(*pair, score) for pair, score in scores.items()], "w1 string, w2 string, npmi double")
     found = {r.line_id: (r.text, r.phrases) for r in join_phrases(lines, pairs).collect()}
     assert found == {k: joined(text) for k, text in enumerate(texts)}
+
+
+def test_corrections_of_asked_pairs_only(spark):
+    rows = [("red", "wime", 2, True), ("red", "wine", 90, False), ("rad", "wine", 3, False)]
+    found = words.misprinted_pairs(spark.createDataFrame(rows, "w1 string, w2 string, occurrences long, asked boolean")).collect()
+    assert [tuple(r) for r in found] == [("red", "wime", 2, "red", "wine", 90)]
