@@ -15,21 +15,31 @@ SLICES = 1_000  # parts by which the communities that want to join one are let i
 MOVES = 4  # times that half of the words may change their community
 
 
-def _moves(gains: DataFrame, group: str) -> DataFrame:
+def _numbers(words: DataFrame) -> DataFrame:
+    """(name, word): a number for each distinct ``name`` of ``words``, in alphabetical order.
+
+    Links between numbers take little room. The last digits are drawn from the
+    name: its slice, and whether it may move in each turn.
+    """
+    turns = sum(F.pmod(F.xxhash64("name", F.lit(turn)), F.lit(2)) * 2**turn for turn in range(MOVES))
+    placed = SEL.number_in_order(words.select(F.lit(0).alias("all"), "name").distinct(), "all", [F.col("name").asc()])
+    return materialize(placed.select(
+        "name", ((F.col("position") * SLICES + F.pmod(F.xxhash64("name"), F.lit(SLICES))) * 2**MOVES + turns).alias("word")))
+
+
+def _moves(best: DataFrame, group: str) -> DataFrame:
     """(group, a, into): the communities that join another one in this round.
 
-    Each community chooses the neighbor with which it gains most. Two that
+    ``best`` has the neighbor with which each community gains most. Two that
     choose each other merge. Others that chose the larger of the two join as
     well, as long as those let in before them leave at least nine tenths of their gain.
     """
-    edge = F.struct("gain", F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"), "b", "da", "db")
-    best = materialize(gains.groupBy(group, "a").agg(F.max(edge).alias("e")).select(group, "a", "e.gain", "e.b", "e.da", "e.db"))
     back = best.select(group, F.col("a").alias("b"), F.col("b").alias("a"))
     pairs = materialize(
         best.join(back, [group, "a", "b"]).where("db > da or (db = da and b > a)")
         .select(group, F.col("a").alias("first"), "b", F.col("da").alias("before")))
     others = materialize(
-        best.join(pairs, [group, "b"]).where("a <> first").withColumn("slice", F.pmod(F.xxhash64("a"), F.lit(SLICES))))
+        best.join(pairs, [group, "b"]).where("a <> first").withColumn("slice", F.expr(f"a div {2**MOVES} % {SLICES}")))
     so_far = Window.partitionBy(group, "b").orderBy("slice")  # at most SLICES rows each
     let_in = others.groupBy(group, "b", "slice").agg(F.sum("da").alias("ahead")).withColumn("ahead", F.sum("ahead").over(so_far))
     joined = others.join(let_in, [group, "b", "slice"]).where("gain >= 10 * da * (before + ahead - da)")
@@ -50,27 +60,34 @@ def _links(near: DataFrame, members: DataFrame, group: str) -> DataFrame:
             .join(members, [group, "word"]))
 
 
-def _merge(near: DataFrame, ends: DataFrame, members: DataFrame, group: str) -> DataFrame:
-    """``members`` after all mergers of communities that raise modularity."""
-    links = materialize(_links(near, members, group).groupBy(group, F.col("c").alias("a"), F.col("other").alias("b"))
-                        .agg(F.sum("links").alias("links")).where("a <> b"))
-    degrees = materialize(_degrees(near, members, group).withColumnRenamed("c", "a"))
+def _merge(links: DataFrame, degrees: DataFrame, ends: DataFrame, members: DataFrame, group: str) -> DataFrame:
+    """``members`` after all mergers of communities that raise modularity.
+
+    ``links`` has a row (a, b, links) for linked communities, a below b, and
+    ``degrees`` (c, degree) the link ends of each. A round joins each side of the
+    links once, with the community that it is in now and that one's degree.
+    """
+    now = materialize(degrees.select(group, "c", F.col("c").alias("into"), "degree"))
     while True:
-        sides = (links.join(degrees.withColumnRenamed("degree", "da"), [group, "a"])
-                 .join(degrees.select(group, F.col("a").alias("b"), F.col("degree").alias("db")), [group, "b"]))
-        gains = materialize(join_sized(sides, ends, group).withColumn("gain", F.expr("ends * links - da * db")).where("gain > 0"))
-        if gains.isEmpty():
+        for side in "ab":
+            links = links.withColumnRenamed(side, "c").join(now, [group, "c"]).drop("c").withColumnsRenamed({"into": side, "degree": f"d{side}"})
+        ordered = [F.expr(f"if(a < b, {x}, {y}) as {x}") for x, y in (("a", "b"), ("da", "db"))]
+        ordered += [F.expr(f"if(a < b, {y}, {x}) as {y}") for x, y in (("a", "b"), ("da", "db"))]
+        links = materialize(links.where("a <> b").select(group, *ordered, "links").groupBy(group, "a", "b").agg(
+            F.sum("links").alias("links"), F.max("da").alias("da"), F.max("db").alias("db")))
+        gains = join_sized(links, ends, group).withColumn("gain", F.expr("ends * links - da * db")).where("gain > 0")
+        edge = lambda a, b: F.struct(F.col(a).alias("a"), F.struct(
+            "gain", F.col("a").alias("low"), F.col("b").alias("high"), F.col(b).alias("b"), F.col(f"d{a}").alias("da"), F.col(f"d{b}").alias("db")).alias("e"))
+        best = materialize(gains.select(group, F.inline(F.array(edge("a", "b"), edge("b", "a")))).groupBy(group, "a").agg(F.max("e").alias("e"))
+                           .select(group, "a", "e.gain", "e.b", "e.da", "e.db"))
+        if best.isEmpty():
             return members
-        moves = _moves(gains, group)
-
-        def moved(rows: DataFrame, name: str) -> DataFrame:
-            to = moves.select(group, F.col("a").alias(name), "into")
-            return rows.join(to, [group, name], "left").withColumn(name, F.coalesce("into", name)).drop("into")
-
-        members = materialize(moved(members, "c"))
-        degrees = materialize(moved(degrees, "a").groupBy(group, "a").agg(F.sum("degree").alias("degree")))
-        links = materialize(
-            moved(moved(links, "a"), "b").where("a <> b").groupBy(group, "a", "b").agg(F.sum("links").alias("links")))
+        to = _moves(best, group).withColumnsRenamed({"a": "c", "into": "to"})
+        members = materialize(members.join(to, [group, "c"], "left").select(group, "word", F.coalesce("to", "c").alias("c")))
+        now = now.where("c = into").drop("into").join(to, [group, "c"], "left").withColumn("into", F.coalesce("to", "c")).drop("to")
+        sums = now.groupBy(group, "into").agg(F.sum("degree").alias("degree"))
+        moved = materialize(now.drop("degree").join(sums, [group, "into"]).select(group, "c", "into", "degree"))
+        links, now = links.drop("da", "db"), moved
 
 
 def _settle(near: DataFrame, ends: DataFrame, members: DataFrame, group: str) -> DataFrame:
@@ -98,7 +115,7 @@ def _settle(near: DataFrame, ends: DataFrame, members: DataFrame, group: str) ->
         worth = F.expr("ends * links - d * (degree - if(c = other, d, 0))")
         offers = (
             join_sized(ways.join(own, [group, "word"]).join(degrees.withColumnRenamed("c", "other"), [group, "other"]), ends, group)
-            .where(F.pmod(F.xxhash64("word", F.lit(turn)), F.lit(2)) == 0)
+            .where(F.expr(f"word div {2**turn} % 2 = 0"))
             .groupBy(group, "word", "c", "d").agg(
                 F.max(F.when(F.col("c") == F.col("other"), worth)).alias("stay"),
                 F.max(F.when(F.col("c") != F.col("other"), F.struct(worth.alias("worth"), F.col("other").alias("into")))).alias("best"))
@@ -125,15 +142,25 @@ def link_communities(pairs: DataFrame, group: str = "decade") -> DataFrame:
     stays alone. All comparisons are between integers, so the order of the rows
     has no effect.
     """
-    different = pairs.where("w1 <> w2").select(group, F.col("w1").alias("word"), F.col("w2").alias("neighbor"))
-    near = materialize(different.union(different.select(group, "neighbor", "word")).distinct())
+    names = _numbers(pairs.select(F.explode(F.array("w1", "w2")).alias("name")))
+    numbered = pairs.select(group, "w1", "w2")
+    for side in ("w1", "w2"):
+        numbered = join_sized(numbered, names.withColumnRenamed("name", side), side).drop(side).withColumnRenamed("word", f"_{side}")
+    numbered = materialize(numbered.select(group, F.least("_w1", "_w2").alias("a"), F.greatest("_w1", "_w2").alias("b")).distinct())
+    single = numbered.where("a <> b")
+    near = materialize(single.select(group, F.inline(F.array(*[
+        F.struct(F.col(x).alias("word"), F.col(y).alias("neighbor")) for x, y in ("ab", "ba")]))))
     ends = materialize(near.groupBy(group).agg(F.count(F.lit(1)).alias("ends")))  # twice the links of a group
-    words = materialize(pairs.select(group, F.explode(F.array("w1", "w2")).alias("word")).distinct())
-    members = _merge(near, ends, words.withColumn("c", F.col("word")), group)
-    members = _merge(near, ends, _settle(near, ends, members, group), group)
-    named = materialize(members.groupBy(group, "c").agg(
-        F.min("word").alias("community"), F.count(F.lit(1)).alias("community_size")))
-    return members.join(named, [group, "c"]).select(group, "word", "community", "community_size")
+    words = materialize(numbered.select(group, F.explode(F.array("a", "b")).alias("word")).distinct().withColumn("c", F.col("word")))
+    members = _merge(single.withColumn("links", F.lit(1).cast("bigint")), _degrees(near, words, group), ends, words, group)
+    members = _settle(near, ends, members, group)
+    between = _links(near, members, group).where("c < other").groupBy(group, F.col("c").alias("a"), F.col("other").alias("b"))
+    members = _merge(between.agg(F.sum("links").alias("links")), _degrees(near, members, group), ends, members, group)
+    sizes = members.groupBy(group, "c").agg(F.min("word").alias("first"), F.count(F.lit(1)).alias("community_size"))
+    found = members.join(materialize(sizes), [group, "c"]).select(group, "word", "first", "community_size")
+    found = join_sized(found, names, "word").drop("word").withColumnRenamed("name", "_word")
+    return join_sized(found, names.select(F.col("word").alias("first"), F.col("name").alias("community")), "first").select(
+        group, F.col("_word").alias("word"), "community", "community_size")
 
 
 def word_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 from collections import defaultdict
 
 from colloq.operators import selection as SEL
-from colloq.plans.communities import link_communities
+from colloq.plans.communities import _numbers, link_communities
 from colloq.plans.corpus import Corpus
 from helpers import data_root
 
@@ -99,3 +99,9 @@ def test_planted_communities_stars_and_lone_words(spark):
     check(rows, found)
     assert {(r.word[:2], r.community[:2]) for r in found if r.decade == 1} == {(f"g{g}", f"g{g}") for g in range(6)}
     assert link_communities(table.limit(0)).count() == 0
+
+
+def test_words_are_numbered_in_alphabetical_order(spark):
+    names = ["b", "a", "é", "ab", "B", "b", "zz", "\U00010000", "￮"]
+    found = _numbers(spark.createDataFrame([(n,) for n in names], "name string")).orderBy("word").collect()
+    assert [r.name for r in found] == sorted(set(names)) and len({r.word for r in found}) == len(found)
