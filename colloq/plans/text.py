@@ -9,7 +9,7 @@ from colloq.functions.records import decade_of
 from colloq.operators import records as R
 from colloq.operators import selection as SEL
 from colloq.operators import text as T
-from colloq.plans.collocations import OUTPUT, score_rows, select_top
+from colloq.plans.collocations import OUTPUT, score_occurrences, select_top
 from colloq.plans.corpus import Corpus
 from colloq.sources.writers import write_tsv
 
@@ -56,7 +56,7 @@ def document_collocations_by_decade(spark: SparkSession, data_dir: str) -> DataF
     rows = T.pairs_from_text(docs).withColumn("decade", decade_of(F.col("year")))
     stops = spark.createDataFrame([(w,) for w in DOCUMENT_STOP_WORDS], "word string")
     clean = R.drop_stop_words(rows, stops)
-    return select_top(score_rows(clean)).select("decade", *OUTPUT)
+    return select_top(score_occurrences(clean)).select("decade", *OUTPUT)
 
 
 # -- DuckDB statements ------------------------------------------------------

@@ -3,10 +3,13 @@ no Python UDF, pruned scans, broadcast small sides, bounded top-n."""
 
 from __future__ import annotations
 
+import math
+
+from colloq import session
 from colloq.operators import counts as C
 from colloq.operators import selection as SEL
 from colloq.params import RunParams, Thresholds
-from colloq.plans import graph
+from colloq.plans import collocations, graph, text
 from colloq.plans.collocations import select_top
 from colloq.plans.corpus import Corpus
 from colloq.plans.graph import collocation_components, connected_components
@@ -153,3 +156,22 @@ def test_later_rounds_store_few_links(spark, monkeypatch):
     found = graph.connected_components(spark.createDataFrame(links, "decade int, src string, dst string")).collect()
     assert {(r.node, r.component) for r in found} == {(f"w{a:02d}", "w00") for a in range(60)}
     assert sum(stored) < 1.5 * len(links)
+
+
+def test_document_scoring_stores_each_pair_once(spark, scratch, monkeypatch):
+    stored = []
+
+    def counted(rows, store=session.materialize):
+        rows = store(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(session, "materialize", counted)
+    monkeypatch.setattr(collocations, "materialize", counted)
+    pairs = [(f"a{k}", f"b{(k + d) % 500}") for k in range(500) for d in range(2)]
+    texts = [(60 * k, "\n".join(map(" ".join, pairs))) for k in range(2)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    top = text.document_collocations_by_decade(spark, scratch).orderBy("rank").collect()
+    score = (math.log(2) + math.log(2_000) - 2 * math.log(4)) / math.log(1_000)
+    assert [(r.w1, r.w2, round(r.npmi, 9)) for r in top] == [(*pair, round(score, 9)) for pair in sorted(pairs)[:10]]
+    assert sum(stored) < 1.2 * len(pairs)
