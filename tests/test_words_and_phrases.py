@@ -198,3 +198,28 @@ def test_corrections_of_asked_pairs_only(spark):
     rows = [("red", "wime", 2, True), ("red", "wine", 90, False), ("rad", "wine", 3, False)]
     found = words.misprinted_pairs(spark.createDataFrame(rows, "w1 string, w2 string, occurrences long, asked boolean")).collect()
     assert [tuple(r) for r in found] == [("red", "wime", 2, "red", "wine", 90)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0])
+def test_concordance_compares_words_without_their_contexts(spark, monkeypatch, broadcast_rows):
+    from colloq.plans import usage
+
+    compared = []
+
+    def seen(big, *args, join=usage.join_sized):
+        compared.extend(big.columns)
+        return join(big, *args, max_rows=broadcast_rows)
+
+    monkeypatch.setattr(usage, "join_sized", seen)
+    rng = random.Random(3)
+    scores = {("a", "b"): 0.5, ("b", "a"): 0.6, ("c", "c"): 0.7}
+    # Ids repeat, and so do whole lines.
+    lines = [(i % 7, " ".join(rng.choices("abcd", k=i))) for i in range(20)] * 2 + [(None, "a b"), (1, None), (2, "")]
+    expected = Counter(
+        (i, k + 1, *t[k:k + 2], scores[*t[k:k + 2]], " ".join(t[max(k - 5, 0):k]), " ".join(t[k + 2:k + 7]))
+        for i, value in lines for t in [(value or "").split()] for k in range(len(t) - 1) if (*t[k:k + 2],) in scores)
+    found = usage.concordance(
+        spark.createDataFrame(lines, "line_id long, value string"),
+        spark.createDataFrame([(*pair, v) for pair, v in scores.items()], "w1 string, w2 string, npmi double"))
+    assert Counter(map(tuple, found.collect())) == expected
+    assert set(compared) == {"line", "position", "pair"}
